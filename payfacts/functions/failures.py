@@ -39,9 +39,8 @@ def failure_codes(failure: Column) -> Column:
 
 
 def failure_code_path(failure: Column, sep: str = CODE_SEPARATOR) -> Column:
-    """Codes joined with ``sep``, outermost first; null when the top code is null."""
-    codes = failure_codes(failure)
-    return F.when(F.size(codes) > 0, F.array_join(codes, sep))
+    """Codes joined with ``sep``, outermost first, never cut short; null for a null failure."""
+    return F.array_join(failure_codes(failure), sep)
 
 
 def failure_depth(failure: Column) -> Column:
@@ -74,9 +73,7 @@ def withdrawal_error(status: Column) -> Column:
     """Error of a withdrawal status: null unless failed; there is no timeout case."""
     failed = status["failed"]
     failure = failed["failure"]
-    code = F.when(failure.isNotNull(), F.coalesce(failure_code_path(failure), failure["code"])).otherwise(
-        F.lit(UNKNOWN_ERROR)
-    )
+    code = F.when(failure.isNotNull(), failure_code_path(failure)).otherwise(F.lit(UNKNOWN_ERROR))
     reason = F.when(failure.isNotNull(), failure["reason"])
     return F.when(
         failed.isNotNull(),

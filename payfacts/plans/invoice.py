@@ -148,6 +148,18 @@ def fact_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
+def record_rejects_of(decoded: DataFrame) -> DataFrame:
+    """Record-level rows of the invoice rejects table (change columns null)."""
+    return decoded.where(F.col("record_reason").isNotNull()).select(
+        *RECORD_COLUMNS,
+        "source_id",
+        "event_id",
+        F.lit(None).cast("int").alias("change_idx"),
+        F.lit(None).cast("string").alias("kind"),
+        F.col("record_reason").alias("reject_reason"),
+    )
+
+
 @dataclass
 class InvoicePipeline:
     """The invoice dataflow over one batch of records; each frame is lazy.
@@ -228,14 +240,7 @@ class InvoicePipeline:
         return self.enriched.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
     def record_rejects(self) -> DataFrame:
-        return self.decoded.where(F.col("record_reason").isNotNull()).select(
-            *RECORD_COLUMNS,
-            "source_id",
-            "event_id",
-            F.lit(None).cast("int").alias("change_idx"),
-            F.lit(None).cast("string").alias("kind"),
-            F.col("record_reason").alias("reject_reason"),
-        ).select(*REJECT_COLUMNS)
+        return record_rejects_of(self.decoded)
 
     def rejects(self) -> DataFrame:
         """Record-level and change-level rejects in one table."""

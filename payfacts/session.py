@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +26,21 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster, or None if unset."""
-    value = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
+
+    When unset and the session runs in local mode (tests, a laptop), a fresh
+    folder for this session is created and set; on a cluster an unset folder
+    stays unset (None), and callers fall back to lineage or fail clearly.
+    """
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="payfacts-checkpoints-")
+        sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir()
+    return None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
