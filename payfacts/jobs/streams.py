@@ -199,11 +199,14 @@ def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+RETRY_PARTITIONS_PER_BATCH = 4
+
+
 def retry_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes held for retry by both streams and how they ended.
 
-    The logs are streamed one broker partition per batch, so state that lands
-    in a later partition resolves a change on retry. One row per change that
+    The logs are streamed four broker partitions per batch, so state that lands
+    in a later batch resolves a change on retry. One row per change that
     waited at least one batch: its kind, position, attempts and outcome
     (``fact`` when resolved later, else the final reject reason).
     """
@@ -214,8 +217,10 @@ def retry_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_by_partition(src.invoice_records(spark, tables_dir), f"{inv_folder}/log")
     land_by_partition(src.withdrawal_records(spark, tables_dir), f"{wd_folder}/log")
     dests, wals = _dimensions(spark, tables_dir)
-    run_invoice_stream(spark, f"{inv_folder}/log", f"{inv_folder}/out", max_files=1)
-    run_withdrawal_stream(spark, f"{wd_folder}/log", f"{wd_folder}/out", dests, wals, max_files=1)
+    run_invoice_stream(spark, f"{inv_folder}/log", f"{inv_folder}/out", max_files=RETRY_PARTITIONS_PER_BATCH)
+    run_withdrawal_stream(
+        spark, f"{wd_folder}/log", f"{wd_folder}/out", dests, wals, max_files=RETRY_PARTITIONS_PER_BATCH
+    )
     return _retry_outcomes(spark, f"{inv_folder}/out", "invoice").unionByName(
         _retry_outcomes(spark, f"{wd_folder}/out", "withdrawal")
     )
