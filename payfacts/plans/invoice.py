@@ -107,8 +107,9 @@ def _join_resolution(accepted: DataFrame, resolved: DataFrame) -> DataFrame:
     return a.join(r, cond, "left").select("a.*", *[F.col(f"r.{c}").alias(c) for c in _RESOLVED])
 
 
-def reject_reason(kind: Column = F.col("kind")) -> Column:
+def reject_reason(kind: Column | None = None) -> Column:
     """First reason that keeps a resolved change from becoming a fact, or null."""
+    kind = F.col("kind") if kind is None else kind
     return (
         F.when(F.col("invoice").isNull(), F.lit(INVOICE_NOT_FOUND))
         .when(F.col("parent_id").isNull(), F.lit(PAYMENT_NOT_FOUND))
