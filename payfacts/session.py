@@ -56,7 +56,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    # Persisted first so that writing the checkpoint reads the cached blocks
+    # instead of computing the lineage a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
 
 
 def materialize(df: DataFrame) -> DataFrame:
