@@ -41,7 +41,7 @@ from payfacts.operators.changes import (
 from payfacts.operators.lookups import IDENTITY, change_identities, resolve_changes
 from payfacts.operators.state import InvoiceStateChanges, invoice_state_changes
 from payfacts.session import cut_lineage
-from payfacts.sources.records import RECORD_COLUMNS, ValueDecoder, decode_invoice_log, utf8_text
+from payfacts.sources.records import RECORD_COLUMNS, ValueDecoder, decode_invoice_log, spread_for_decode, utf8_text
 
 INVOICE_NOT_FOUND = "invoice_not_found"
 PAYMENT_NOT_FOUND = "payment_not_found"
@@ -180,7 +180,7 @@ class InvoicePipeline:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        decoded = decode_invoice_log(self.records, self.value_decoder).drop("value", "data")
+        decoded = decode_invoice_log(spread_for_decode(self.records), self.value_decoder).drop("value", "data")
         return cut_lineage(decoded) if self.materialize else decoded
 
     @cached_property

@@ -32,7 +32,7 @@ from payfacts.operators.asof import DEFAULT_BLOCK_SIZE, asof
 from payfacts.operators.changes import WITHDRAWAL_FACT_STATUSES, accepted_withdrawal_changes, withdrawal_changes
 from payfacts.operators.state import withdrawal_state_changes, withdrawal_state_values
 from payfacts.session import cut_lineage
-from payfacts.sources.records import RECORD_COLUMNS, ValueDecoder, decode_withdrawal_log, utf8_text
+from payfacts.sources.records import RECORD_COLUMNS, ValueDecoder, decode_withdrawal_log, spread_for_decode, utf8_text
 
 WITHDRAWAL_NOT_FOUND = "withdrawal_not_found"
 DESTINATION_NOT_FOUND = "destination_not_found"
@@ -161,7 +161,7 @@ class WithdrawalPipeline:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        decoded = decode_withdrawal_log(self.records, self.value_decoder).drop("value")
+        decoded = decode_withdrawal_log(spread_for_decode(self.records), self.value_decoder).drop("value")
         return cut_lineage(decoded) if self.materialize else decoded
 
     @cached_property

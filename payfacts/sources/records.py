@@ -62,6 +62,20 @@ def wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, "wallets", schemas.WALLETS)
 
 
+def spread_for_decode(records: DataFrame) -> DataFrame:
+    """``records`` over at least as many partitions as the session has cores.
+
+    JSON decoding is CPU-bound; a log stored in a few large files (or a small
+    micro-batch) would otherwise decode on a few tasks. A large log already
+    scans into more splits than cores and is returned unchanged, so no shuffle
+    is added at scale.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def utf8_text(value: Column) -> Column:
     """The value as text when it is valid UTF-8, else null."""
     return F.when(F.is_valid_utf8(value), value.cast("string"))

@@ -38,7 +38,7 @@ from payfacts.operators.state import invoice_state_changes
 from payfacts.plans import invoice as inv
 from payfacts.plans import withdrawal as wd
 from payfacts.session import materialize
-from payfacts.sources.records import RECORD_COLUMNS, decode_invoice_log, decode_withdrawal_log
+from payfacts.sources.records import RECORD_COLUMNS, decode_invoice_log, decode_withdrawal_log, spread_for_decode
 
 DEFAULT_MAX_ATTEMPTS = 300
 INVOICE_RETRYABLE = (inv.INVOICE_NOT_FOUND, inv.PAYMENT_NOT_FOUND)
@@ -112,7 +112,7 @@ class InvoiceFactStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = materialize(decode_invoice_log(batch).drop("value", "data"))
+        decoded = materialize(decode_invoice_log(spread_for_decode(batch)).drop("value", "data"))
         changes = explode_invoice_changes(decoded)
         _write(_state_rows(changes), self.folder, "history", batch_id)
         accepted = accepted_invoice_changes(changes).withColumn("attempts", F.lit(0))
@@ -178,7 +178,7 @@ class WithdrawalFactStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = materialize(decode_withdrawal_log(batch).drop("value"))
+        decoded = materialize(decode_withdrawal_log(spread_for_decode(batch)).drop("value"))
         changes = withdrawal_changes(decoded)
         _write(changes.where(F.col("change_arm").isin("created", "route")), self.folder, "history", batch_id)
         accepted = accepted_withdrawal_changes(changes).withColumn("attempts", F.lit(0))
