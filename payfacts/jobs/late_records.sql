@@ -1,8 +1,8 @@
 -- Records whose broker timestamp is more than an hour after the envelope's created_at.
 WITH records AS (
-    SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS text FROM invoice_records
+    SELECT topic, "partition", "offset", "timestamp", CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS text FROM invoice_records
     UNION ALL
-    SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS text FROM withdrawal_records
+    SELECT topic, "partition", "offset", "timestamp", CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS text FROM withdrawal_records
 ),
 envelopes AS (
     SELECT topic, "partition", "offset", "timestamp",
@@ -10,7 +10,7 @@ envelopes AS (
            CAST(json_extract(text, '$.event.event_id') AS BIGINT) AS event_id,
            try(CAST(json_extract_string(text, '$.event.created_at') AS TIMESTAMPTZ)) AS event_ts
     FROM records
-    WHERE json_valid(text) AND json_type(text) = 'OBJECT'
+    WHERE json_type(text) = 'OBJECT'
       AND json_type(json_extract(text, '$.event')) = 'OBJECT'
       AND json_type(json_extract(text, '$.event.source_id')) = 'VARCHAR'
       AND json_type(json_extract(text, '$.event.event_id')) IN ('BIGINT', 'UBIGINT')
