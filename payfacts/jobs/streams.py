@@ -324,7 +324,14 @@ def withdrawal_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, keys: list[str]) -> DataFrame:
+    """Run ``build`` over the payment facts as a stream; return its current result.
+
+    The aggregation runs in update mode: each micro-batch writes only the
+    windows it changed, to its own ``batch_id=N`` folder (a replay overwrites
+    it), so output per batch grows with the batch, not with history. The
+    current result is the newest row per ``keys``.
+    """
     folder = run_folder(spark, name)
     run_invoice_stream(spark, tables_dir, f"{folder}/stream", file_glob="invoice_records.parquet")
     facts_path = f"{folder}/stream/payment_facts"
@@ -334,27 +341,31 @@ def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build) ->
     out = f"{folder}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    updates = spark.read.parquet(out)
+    values = [c for c in result.columns if c not in keys]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*result.columns)
 
 
 def hourly_payment_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment facts per event-time hour, status and currency, updated as late records arrive."""
-    return _aggregate_stream(spark, tables_dir, "hourly-status", agg.hourly_status_counts)
+    keys = ["window_start", "status", "currency"]
+    return _aggregate_stream(spark, tables_dir, "hourly-status", agg.hourly_status_counts, keys)
 
 
 def card_burst_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with five or more payment facts in one ten-minute event-time window."""
-    bursts = _aggregate_stream(spark, tables_dir, "card-bursts", agg.card_bursts)
+    bursts = _aggregate_stream(spark, tables_dir, "card-bursts", agg.card_bursts, ["card_token", "window_start"])
     return bursts.where(F.col("attempts") >= agg.BURST_MIN_ATTEMPTS)
 
 

@@ -10,7 +10,8 @@ partials into one to bound read cost.
 
 Hourly status counts and card bursts are Structured Streaming aggregations
 without a watermark: a fact that arrives days late still lands in its own
-event-time window (results are re-emitted in complete mode).
+event-time window. They run in update mode, so each batch emits only the
+windows it changed.
 """
 
 from __future__ import annotations

@@ -32,3 +32,12 @@ def test_withdrawal_stream_matches_batch_facts(spark, small_dir):
     assert _rows(streams.withdrawal_fact_stream(spark, small_dir), cols) == _rows(
         facts.withdrawal_facts(spark, small_dir), cols
     )
+
+
+def test_hourly_status_stream_matches_batch_aggregate(spark, small_dir):
+    from payfacts.functions.times import event_ts
+    from payfacts.streaming.aggregates import hourly_status_counts
+
+    got = streams.hourly_payment_status_stream(spark, small_dir)
+    expected = hourly_status_counts(facts.payment_facts(spark, small_dir), event_ts(F.col("event_time")))
+    assert _rows(got, got.columns) == _rows(expected, got.columns)
