@@ -77,7 +77,7 @@ def payment_lifecycle_from(p: InvoicePipeline) -> DataFrame:
 
 def payment_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment's life from its facts: status times, final status, refunds and chargebacks."""
-    return payment_lifecycle_from(invoice_pipeline(spark, tables_dir))
+    return payment_lifecycle_from(invoice_pipeline(spark, tables_dir, share_enriched=True))
 
 
 def withdrawal_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def withdrawal_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily captured and failed payments, succeeded refunds and accepted chargebacks per shop and currency."""
-    p = invoice_pipeline(spark, tables_dir)
+    p = invoice_pipeline(spark, tables_dir, share_enriched=True)
     cols = ["source_id", "event_id", "change_idx", "status", "party_id", "shop_id", "currency", "amount", "event_time"]
     facts = (
         p.payment_facts().select(F.lit("payment").alias("kind"), *cols)
@@ -131,7 +131,7 @@ def merchant_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chargeback_ratio_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of captured payments per shop that received an accepted chargeback."""
-    p = invoice_pipeline(spark, tables_dir)
+    p = invoice_pipeline(spark, tables_dir, share_enriched=True)
     shops = p.payment_facts().groupBy("shop_id").agg(
         F.countDistinct(F.when(F.col("status") == "captured", F.col("id"))).alias("captured_payments")
     )
@@ -191,7 +191,7 @@ def ip_card_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_to_chargeback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from a payment's first capture to each accepted chargeback on it."""
-    p = invoice_pipeline(spark, tables_dir)
+    p = invoice_pipeline(spark, tables_dir, share_enriched=True)
     captured = (
         _with_ts(p.payment_facts())
         .where(F.col("status") == "captured")
@@ -300,6 +300,6 @@ def chargeback_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a fraud-chargeback model on earlier captured payments and score every captured payment."""
     from payfacts.plans.risk import fit_and_score, training_frame
 
-    p = invoice_pipeline(spark, tables_dir)
+    p = invoice_pipeline(spark, tables_dir, share_enriched=True)
     frame = materialize(training_frame(p.payment_facts(), p.chargeback_facts()))
     return fit_and_score(frame)

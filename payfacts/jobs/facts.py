@@ -297,7 +297,8 @@ def all_fact_frames(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline) ->
 
 def fact_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four fact outputs as keyed (key, JSON value) records, keyed by the input record key."""
-    frames = all_fact_frames(invoice_pipeline(spark, tables_dir), withdrawal_pipeline(spark, tables_dir))
+    invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
+    frames = all_fact_frames(invoice, withdrawal_pipeline(spark, tables_dir))
     out = None
     for kind, df in frames.items():
         rec = fact_records(df, kind)
@@ -317,7 +318,8 @@ def read_fact_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts collapsed over redelivered and repeated records: each delivered change once."""
-    frames = all_fact_frames(invoice_pipeline(spark, tables_dir), withdrawal_pipeline(spark, tables_dir))
+    invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
+    frames = all_fact_frames(invoice, withdrawal_pipeline(spark, tables_dir))
     cols = ["key", "source_id", "event_id", "change_idx", "id", "event_time", "status", "amount", "currency"]
     out = None
     for kind, df in frames.items():
@@ -348,7 +350,7 @@ def backfill_from(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline, out_
 
 def backfill_all_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Process both logs from the beginning into four fact tables and two rejects tables."""
-    invoice = invoice_pipeline(spark, tables_dir)
+    invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
     withdrawal = withdrawal_pipeline(spark, tables_dir)
     counts = backfill_from(invoice, withdrawal, run_folder(spark, "backfill"))
     return spark.createDataFrame(counts, "output string, rows bigint")
@@ -427,7 +429,8 @@ def stage_counts(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline) -> Da
 
 def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each stage of both dataflows by kind and status or reject reason."""
-    return stage_counts(invoice_pipeline(spark, tables_dir), withdrawal_pipeline(spark, tables_dir))
+    invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
+    return stage_counts(invoice, withdrawal_pipeline(spark, tables_dir))
 
 
 def reconciliation_from(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline) -> DataFrame:
@@ -466,6 +469,7 @@ def reconciliation_from(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline
 
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check that every accepted change ends as exactly one fact or one reject."""
-    return reconciliation_from(invoice_pipeline(spark, tables_dir), withdrawal_pipeline(spark, tables_dir))
+    invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
+    return reconciliation_from(invoice, withdrawal_pipeline(spark, tables_dir))
 
 

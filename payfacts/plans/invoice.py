@@ -166,7 +166,8 @@ class InvoicePipeline:
     """The invoice dataflow over one batch of records; each frame is lazy.
 
     ``decoded`` is materialised once (when the session names a checkpoint
-    folder), so all outputs share one JSON decode.
+    folder), so all outputs share one JSON decode; ``share_enriched`` does the
+    same for the resolved changes.
     """
 
     records: DataFrame
@@ -177,6 +178,7 @@ class InvoicePipeline:
     refund_statuses: tuple[str, ...] = REFUND_FACT_STATUSES
     chargeback_statuses: tuple[str, ...] = CHARGEBACK_FACT_STATUSES
     materialize: bool = True
+    share_enriched: bool = False
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -220,8 +222,13 @@ class InvoicePipeline:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """Accepted change rows (repeats kept) with state, fact columns and reject reason."""
-        return fact_columns(_join_resolution(self.accepted, self.resolved))
+        """Accepted change rows (repeats kept) with state, fact columns and reject reason.
+
+        With ``share_enriched`` the frame is checkpointed, so jobs writing
+        several outputs (three fact kinds and rejects) resolve state once.
+        """
+        enriched = fact_columns(_join_resolution(self.accepted, self.resolved))
+        return cut_lineage(enriched) if self.share_enriched else enriched
 
     def facts(self, kind: str) -> DataFrame:
         """Fact rows of one kind, in the declared column order."""
