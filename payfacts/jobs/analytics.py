@@ -303,3 +303,53 @@ def chargeback_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = invoice_pipeline(spark, tables_dir, share_enriched=True)
     frame = materialize(training_frame(p.payment_facts(), p.chargeback_facts()))
     return fit_and_score(frame)
+
+
+
+def refund_ratio_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of captured payment volume later refunded, per shop, currency and month of capture.
+
+    Each payment counts once, at its first capture; each succeeded refund
+    counts once, with its own cash (not the whole payment cost a refund fact
+    carries), against the payment it belongs to. Refunds in a currency other
+    than the payment's are counted apart instead of summed.
+    """
+    p = invoice_pipeline(spark, tables_dir, share_enriched=True)
+    pos = F.struct("event_id", "change_idx")
+    first_capture = F.struct("party_id", "shop_id", "currency", "amount", "event_ts")
+    payments = (
+        _with_ts(p.payment_facts())
+        .where((F.col("status") == "captured") & F.col("event_ts").isNotNull())
+        .groupBy(F.col("id").alias("payment_id"))
+        .agg(F.min_by(first_capture, F.struct("event_ts", pos)).alias("p"))
+        .select("payment_id", "p.*")
+        .withColumn("month", F.trunc(F.to_date("event_ts"), "month"))
+    )
+    succeeded = p.enriched.where(
+        (F.col("kind") == "refund") & F.col("reject_reason").isNull() & (F.col("status") == "succeeded")
+    )
+    refunds = succeeded.groupBy(F.col("fact_payment_id").alias("payment_id"), F.col("id").alias("refund_id")).agg(
+        F.max_by(F.col("sub_created.cash"), pos).alias("cash")
+    )
+    same = F.col("cash.currency.symbolic_code").eqNullSafe(F.col("currency"))
+    per_payment = (
+        refunds.join(payments.select("payment_id", "currency"), "payment_id")
+        .groupBy("payment_id")
+        .agg(
+            F.sum(F.when(same, F.col("cash.amount"))).alias("refunded_amount"),
+            F.count_if(~same).alias("other_currency_refunds"),
+        )
+    )
+    out = (
+        payments.join(per_payment, "payment_id", "left")
+        .groupBy("party_id", "shop_id", "currency", "month")
+        .agg(
+            F.count(F.lit(1)).alias("captured_payments"),
+            F.sum("amount").cast("bigint").alias("captured_amount"),
+            F.count_if(F.col("refunded_amount").isNotNull()).alias("refunded_payments"),
+            F.coalesce(F.sum("refunded_amount"), F.lit(0)).cast("bigint").alias("refunded_amount"),
+            F.coalesce(F.sum("other_currency_refunds"), F.lit(0)).cast("bigint").alias("other_currency_refunds"),
+        )
+    )
+    ratio = F.when(F.col("captured_amount") > 0, F.col("refunded_amount") / F.col("captured_amount"))
+    return out.withColumn("refund_ratio", ratio)

@@ -51,3 +51,14 @@ def route_changed(payment_id, provider=7, terminal=70):
 def payment_status(payment_id, status, body=None):
     payload = {"invoice_payment_status_changed": {"status": {status: body or {}}}}
     return {"invoice_payment_change": {"id": payment_id, "payload": payload}}
+
+
+def refund_created(payment_id, refund_id, amount, currency="RUB"):
+    refund = {"id": refund_id, "cash": {"amount": amount, "currency": {"symbolic_code": currency}}}
+    change = {"id": refund_id, "payload": {"invoice_payment_refund_created": {"refund": refund}}}
+    return {"invoice_payment_change": {"id": payment_id, "payload": {"invoice_payment_refund_change": change}}}
+
+
+def refund_status(payment_id, refund_id, status):
+    change = {"id": refund_id, "payload": {"invoice_payment_refund_status_changed": {"status": {status: {}}}}}
+    return {"invoice_payment_change": {"id": payment_id, "payload": {"invoice_payment_refund_change": change}}}

@@ -1,0 +1,40 @@
+"""Refund ratio per shop and month: each capture and each refund counted once, at the refund's own amount."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from payfacts.jobs.analytics import refund_ratio_by_shop
+
+from tests.logs import (
+    created,
+    envelope,
+    payment_started,
+    payment_status,
+    record,
+    records_frame,
+    refund_created,
+    refund_status,
+)
+
+
+def test_refund_ratio_counts_each_refund_once(spark, tmp_path):
+    at = "2026-04-02T10:00:00Z"
+    events = [
+        ("inv-1", 1, [created("inv-1", shop="shop-a"), payment_started("1", 1000), payment_started("2", 500)]),
+        ("inv-1", 2, [payment_status("1", "captured"), payment_status("2", "captured")]),
+        ("inv-1", 3, [refund_created("1", "r1", 300)]),
+        ("inv-1", 4, [refund_status("1", "r1", "succeeded")]),
+        ("inv-1", 4, [refund_status("1", "r1", "succeeded")]),
+        ("inv-1", 5, [refund_created("1", "r2", 50, currency="USD")]),
+        ("inv-1", 6, [refund_status("1", "r2", "succeeded")]),
+    ]
+    rows = [record(envelope(s, e, c, created_at=at), i, key=s) for i, (s, e, c) in enumerate(events)]
+    records_frame(spark, rows).write.parquet(str(tmp_path / "invoice_records.parquet"))
+    out = refund_ratio_by_shop(spark, str(tmp_path)).collect()
+    assert len(out) == 1
+    row = out[0]
+    assert (row.shop_id, row.currency, row.month) == ("shop-a", "RUB", dt.date(2026, 4, 1))
+    assert (row.captured_payments, row.captured_amount) == (2, 1500)
+    assert (row.refunded_payments, row.refunded_amount, row.other_currency_refunds) == (1, 300, 1)
+    assert row.refund_ratio == 0.2
