@@ -353,3 +353,40 @@ def refund_ratio_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ratio = F.when(F.col("captured_amount") > 0, F.col("refunded_amount") / F.col("captured_amount"))
     return out.withColumn("refund_ratio", ratio)
+
+
+def provider_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from a payment's first start to its first final status, per provider, terminal and status.
+
+    The final status is the first captured or failed payment fact in log
+    order, with the route the payment had then. Payments without a start
+    time, or whose final status is timed before the start, are left out. The
+    median and 90th percentile are approximate (``percentile_approx``), so the
+    report stays one pass of partial aggregates whatever the volume.
+    """
+    p = invoice_pipeline(spark, tables_dir)
+    starts = (
+        p.changes.where(F.col("payment_arm") == "invoice_payment_started")
+        .withColumn("ts", event_ts(F.col("created_at")))
+        .where(F.col("ts").isNotNull())
+        .groupBy("source_id", "payment_id")
+        .agg(F.min("ts").alias("started_at"))
+    )
+    pos = F.struct("event_id", "change_idx")
+    final = p.enriched.where(
+        (F.col("kind") == "payment") & F.col("reject_reason").isNull() & F.col("status").isin("captured", "failed")
+    ).withColumn("ts", event_ts(F.col("event_time")))
+    finals = final.groupBy("source_id", "payment_id").agg(
+        F.min_by(F.struct("status", "provider_id", "terminal_id", "ts"), pos).alias("f")
+    )
+    timed = finals.join(starts, ["source_id", "payment_id"]).select(
+        "f.status", "f.provider_id", "f.terminal_id", whole_seconds_between(F.col("started_at"), F.col("f.ts")).alias("s")
+    )
+    timed = timed.where(F.col("s").isNotNull() & (F.col("s") >= 0))
+    return timed.groupBy("provider_id", "terminal_id", "status").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.avg("s").alias("avg_seconds"),
+        F.percentile_approx("s", 0.5).cast("bigint").alias("median_seconds"),
+        F.percentile_approx("s", 0.9).cast("bigint").alias("p90_seconds"),
+        F.max("s").alias("max_seconds"),
+    )
