@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from payfacts.llm.byte_bpe import round_trip_digests
+from payfacts.llm.byte_repeats import byte_repeat_report
 from payfacts.llm.exact_dedup import exact_copy_groups
 from payfacts.llm.license_scan import license_report
 from payfacts.llm.mixing import mixing_report
 from payfacts.llm.quality_rules import quality_report
+from payfacts.llm.simhash_dedup import near_duplicate_report
+from payfacts.llm.toxicity import toxicity_report
+from payfacts.llm.word_repeats import word_repeat_report
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -48,3 +52,23 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of ids and decoded text for each document."""
     return round_trip_digests(documents(spark, tables_dir), rank_lines())
+
+
+def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document."""
+    return near_duplicate_report(documents(spark, tables_dir))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without byte strings that occur elsewhere."""
+    return byte_repeat_report(documents(spark, tables_dir))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, learnt from the labels outside the held-out fold."""
+    return toxicity_report(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without runs of words that occur elsewhere."""
+    return word_repeat_report(documents(spark, tables_dir))
