@@ -41,3 +41,16 @@ def test_components_match_union_find(spark):
     l_df = spark.createDataFrame(links, "vertex string, link string")
     got = {r.vertex: r.component for r in connected_components(v_df, l_df).collect()}
     assert got == _union_find(vertices, links)
+
+
+def test_long_chain_folds_in_few_rounds(spark, monkeypatch):
+    from payfacts.operators import components
+
+    saved, real = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df: saved.append(1) or real(df))
+    order = list(range(1000))
+    random.Random(5).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "a long, b long")
+    labels = {r.vertex: r.component for r in components.component_labels(edges).collect()}
+    assert labels == dict.fromkeys(range(1, 1000), 0)
+    assert len(saved) <= 20
