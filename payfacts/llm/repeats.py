@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from payfacts.session import materialize
 
 CHUNK_BYTES = 2 << 20  # text in a chunk; a longer document has a chunk to itself
-RANGE_BYTES = 64 << 20  # text of the corpus for each range of keys
+RANGE_BYTES = 16 << 20  # text of the corpus for each range of keys; a task needs some ten times as much memory
 REPEATED, HAS_SIBLINGS = 1, 2  # bits of an answer
 
 BASE = 0x9E3779B97F4A7C15
