@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from payfacts.functions.times import event_ts, whole_seconds_between
 from payfacts.jobs.common import invoice_pipeline, withdrawal_pipeline
 from payfacts.operators.components import connected_components
-from payfacts.plans.invoice import InvoicePipeline
 from payfacts.session import materialize
 
 CHANGE = ("source_id", "event_id", "change_idx")
@@ -221,7 +220,7 @@ def linked_card_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("card_token").alias("vertex"), F.concat(F.lit("f:"), F.col("fingerprint")).alias("link")
     )
     email = facts.where(F.col("email").isNotNull()).select(
-        F.col("card_token").alias("vertex"), F.concat(F.lit("e:"), F.lower(F.trim(F.col("email")))).alias("link")
+        F.col("card_token").alias("vertex"), F.concat(F.lit("e:"), F.lower(F.regexp_replace("email", "^\\s+|\\s+$", ""))).alias("link")
     )
     vertices = facts.select(F.col("card_token").alias("vertex")).distinct()
     labels = connected_components(vertices, fingerprint.unionByName(email).distinct())
@@ -312,9 +311,10 @@ def refund_ratio_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each payment counts once, at its first capture; each succeeded refund
     counts once, with its own cash (not the whole payment cost a refund fact
     carries), against the payment it belongs to. Refunds in a currency other
-    than the payment's are counted apart instead of summed.
+    than the payment's are counted apart instead of summed. Refund ids repeat
+    across payments of an invoice, so a refund belongs to the payment it names.
     """
-    p = invoice_pipeline(spark, tables_dir, share_enriched=True)
+    p = invoice_pipeline(spark, tables_dir, share_enriched=True, match_payment_id=True)
     pos = F.struct("event_id", "change_idx")
     first_capture = F.struct("party_id", "shop_id", "currency", "amount", "event_ts")
     payments = (

@@ -8,17 +8,19 @@ from pyspark.sql import SparkSession
 
 from payfacts.plans.invoice import InvoicePipeline
 from payfacts.plans.withdrawal import WithdrawalPipeline
-from payfacts.session import checkpoint_dir
+from payfacts.session import apply_recommended_conf, checkpoint_dir
 from payfacts.sources import records as src
 
 
 def invoice_pipeline(spark: SparkSession, tables_dir: str, **options) -> InvoicePipeline:
-    """The invoice dataflow over ``<tables_dir>/invoice_records.parquet``."""
+    """The invoice dataflow over ``<tables_dir>/invoice_records.parquet``; sets the session to UTC dates."""
+    apply_recommended_conf(spark)
     return InvoicePipeline(src.invoice_records(spark, tables_dir), **options)
 
 
 def withdrawal_pipeline(spark: SparkSession, tables_dir: str, **options) -> WithdrawalPipeline:
-    """The withdrawal dataflow over the withdrawal log and the current dimensions."""
+    """The withdrawal dataflow over the withdrawal log and the current dimensions; sets the session to UTC dates."""
+    apply_recommended_conf(spark)
     return WithdrawalPipeline(
         src.withdrawal_records(spark, tables_dir),
         src.destinations(spark, tables_dir),

@@ -28,17 +28,17 @@ RETRYABLE = ("invoice_not_found", "payment_not_found", "withdrawal_not_found", "
 
 def payment_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One payment fact per accepted payment status change, enriched as of that change."""
-    return invoice_pipeline(spark, tables_dir).payment_facts()
+    return invoice_pipeline(spark, tables_dir, refund_statuses=(), chargeback_statuses=()).payment_facts()
 
 
 def refund_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refund fact per accepted refund status change, with its parent payment as it stood."""
-    return invoice_pipeline(spark, tables_dir).refund_facts()
+    return invoice_pipeline(spark, tables_dir, payment_statuses=(), chargeback_statuses=()).refund_facts()
 
 
 def chargeback_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One chargeback fact per accepted chargeback status change, with reason code and category."""
-    return invoice_pipeline(spark, tables_dir).chargeback_facts()
+    return invoice_pipeline(spark, tables_dir, payment_statuses=(), refund_statuses=()).chargeback_facts()
 
 
 def withdrawal_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,11 +67,11 @@ WITHDRAWAL_STREAM_COLUMNS = (
 
 
 def run_invoice_stream(
-    spark: SparkSession, log_folder: str, folder: str, file_glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, log_folder: str, folder: str, table: str | None = None, max_files: int | None = None
 ) -> InvoiceFactStream:
     """Drain the invoice log into fact, rejects and pending sinks under ``folder``, then flush retries."""
     handler = InvoiceFactStream(folder)
-    query = start(read_record_stream(spark, log_folder, file_glob, max_files), handler, f"{folder}/_checkpoint", "invoice_facts")
+    query = start(read_record_stream(spark, log_folder, table, max_files), handler, f"{folder}/_checkpoint", "invoice_facts")
     query.awaitTermination()
     handler.flush_pending(spark)
     return handler
@@ -83,13 +83,13 @@ def run_withdrawal_stream(
     folder: str,
     destinations,
     wallets,
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files: int | None = None,
 ) -> WithdrawalFactStream:
     """Drain the withdrawal log; the dimension functions are re-read for every batch."""
     handler = WithdrawalFactStream(folder, destinations, wallets)
     query = start(
-        read_record_stream(spark, log_folder, file_glob, max_files), handler, f"{folder}/_checkpoint", "withdrawal_facts"
+        read_record_stream(spark, log_folder, table, max_files), handler, f"{folder}/_checkpoint", "withdrawal_facts"
     )
     query.awaitTermination()
     handler.flush_pending(spark)
@@ -116,7 +116,7 @@ def invoice_stream_facts(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice log read as a stream into payment, refund and chargeback sinks with checkpointed progress."""
     folder = run_folder(spark, "invoice-stream")
-    run_invoice_stream(spark, tables_dir, folder, file_glob="invoice_records.parquet")
+    run_invoice_stream(spark, tables_dir, folder, table="invoice_records.parquet")
     return invoice_stream_facts(spark, folder)
 
 
@@ -128,7 +128,7 @@ def withdrawal_fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Withdrawal log read as a stream, joining the current wallets and destinations in each batch."""
     folder = run_folder(spark, "withdrawal-stream")
     dests, wals = _dimensions(spark, tables_dir)
-    run_withdrawal_stream(spark, tables_dir, folder, dests, wals, file_glob="withdrawal_records.parquet")
+    run_withdrawal_stream(spark, tables_dir, folder, dests, wals, table="withdrawal_records.parquet")
     facts = read_output(spark, folder, "withdrawal_facts")
     return facts.select(*WITHDRAWAL_STREAM_COLUMNS)
 
@@ -154,15 +154,14 @@ def connector_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
         start(read_record_stream(spark, tables_dir, "withdrawal_records.parquet"), wd_handler, f"{wd_folder}/_checkpoint", "withdrawal_facts"),
     ]
     errors = []
-    for q in queries:
+    for query, handler in zip(queries, (inv_handler, wd_handler), strict=True):
         try:
-            q.awaitTermination()
-        except Exception as exc:  # keep waiting for the other stream
+            query.awaitTermination()
+            handler.flush_pending(spark)
+        except Exception as exc:  # the other stream still runs to its end
             errors.append(exc)
     if errors:
         raise errors[0]
-    inv_handler.flush_pending(spark)
-    wd_handler.flush_pending(spark)
     rows = [
         ("payment_facts", _count(spark, inv_folder, "payment_facts")),
         ("refund_facts", _count(spark, inv_folder, "refund_facts")),
@@ -274,7 +273,7 @@ def _upsert(spark: SparkSession, facts_folder: str, schema: str, key: str, posit
 def payment_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status of every payment, merged from the payment fact stream; newer facts win."""
     folder = run_folder(spark, "payment-status")
-    run_invoice_stream(spark, tables_dir, f"{folder}/stream", file_glob="invoice_records.parquet")
+    run_invoice_stream(spark, tables_dir, f"{folder}/stream", table="invoice_records.parquet")
     facts = spark.read.parquet(f"{folder}/stream/payment_facts")
     table = _upsert(
         spark,
@@ -301,7 +300,7 @@ def withdrawal_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status of every withdrawal, merged from the withdrawal fact stream."""
     folder = run_folder(spark, "withdrawal-status")
     dests, wals = _dimensions(spark, tables_dir)
-    run_withdrawal_stream(spark, tables_dir, f"{folder}/stream", dests, wals, file_glob="withdrawal_records.parquet")
+    run_withdrawal_stream(spark, tables_dir, f"{folder}/stream", dests, wals, table="withdrawal_records.parquet")
     facts = spark.read.parquet(f"{folder}/stream/withdrawal_facts")
     table = _upsert(
         spark,
@@ -333,7 +332,7 @@ def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, ke
     current result is the newest row per ``keys``.
     """
     folder = run_folder(spark, name)
-    run_invoice_stream(spark, tables_dir, f"{folder}/stream", file_glob="invoice_records.parquet")
+    run_invoice_stream(spark, tables_dir, f"{folder}/stream", table="invoice_records.parquet")
     facts_path = f"{folder}/stream/payment_facts"
     schema = spark.read.parquet(facts_path).schema
     stream = spark.readStream.schema(schema).parquet(facts_path)

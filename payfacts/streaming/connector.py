@@ -45,14 +45,17 @@ INVOICE_RETRYABLE = (inv.INVOICE_NOT_FOUND, inv.PAYMENT_NOT_FOUND)
 WITHDRAWAL_RETRYABLE = (wd.WITHDRAWAL_NOT_FOUND, wd.DESTINATION_NOT_FOUND, wd.WALLET_NOT_FOUND)
 
 
-def read_record_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None):
-    """A log landed as Parquet record files, read as a stream with the declared record schema."""
+def read_record_stream(spark: SparkSession, folder: str, table: str | None = None, max_files: int | None = None):
+    """A log landed as Parquet record files, read as a stream with the declared record schema.
+
+    ``table`` names one table in ``folder``, which may be a single file or a
+    folder of part files. A glob pattern that matches only its name makes the
+    stream accept both.
+    """
     reader = spark.readStream.schema(schemas.RECORD)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table[:-1]}[{table[-1]}]" if table else folder)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

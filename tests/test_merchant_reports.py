@@ -41,6 +41,19 @@ def test_refund_ratio_counts_each_refund_once(spark, tmp_path):
     assert row.refund_ratio == 0.2
 
 
+def test_refunds_with_one_id_stay_with_their_payments(spark, tmp_path):
+    events = [
+        [created("inv-1"), payment_started("1", 1000), payment_started("2", 1000)],
+        [payment_status("1", "captured"), payment_status("2", "captured")],
+        [refund_created("1", "1", 300), refund_created("2", "1", 200)],
+        [refund_status("1", "1", "succeeded"), refund_status("2", "1", "succeeded")],
+    ]
+    rows = [record(envelope("inv-1", i + 1, changes), i, key="inv-1") for i, changes in enumerate(events)]
+    records_frame(spark, rows).write.parquet(str(tmp_path / "invoice_records.parquet"))
+    (row,) = refund_ratio_by_shop(spark, str(tmp_path)).collect()
+    assert (row.refunded_payments, row.refunded_amount) == (2, 500)
+
+
 def test_provider_latency_uses_first_final_status_and_its_route(spark, tmp_path):
     from payfacts.jobs.analytics import provider_latency
 

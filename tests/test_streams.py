@@ -20,6 +20,15 @@ def test_invoice_stream_matches_batch_payment_facts(spark, small_dir):
     assert _rows(stream) == _rows(facts.payment_facts(spark, small_dir))
 
 
+def test_streams_read_tables_of_several_part_files(spark, small_dir, tmp_path):
+    for table in ("invoice_records", "withdrawal_records", "destinations", "wallets"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    parts = str(tmp_path)
+    assert _rows(streams.invoice_fact_stream(spark, parts)) == _rows(streams.invoice_fact_stream(spark, small_dir))
+    cols = ("source_id", "event_id", "status", "amount")
+    assert _rows(streams.withdrawal_fact_stream(spark, parts), cols) == _rows(facts.withdrawal_facts(spark, small_dir), cols)
+
+
 def test_restart_after_stop_equals_uninterrupted_run(spark, small_dir):
     cols = ("fact_kind", "source_id", "event_id", "change_idx", "id", "status", "amount")
     restarted = streams.restart_after_stop(spark, small_dir)
