@@ -75,7 +75,8 @@ class Runs:
         self.inner = at[first] != at[last]  # the gram occurs twice, so the run may repeat itself
 
     def keys(self) -> Keys:
-        return self.lowest.astype(np.uint64), self.whole.astype(np.uint64)
+        """Lowest gram and whole run; lowest identifiers are small numbers, so they are spread over all ranges."""
+        return repeats.mix(self.lowest.astype(np.uint64)), self.whole.astype(np.uint64)
 
     def unclear(self, codes: np.ndarray) -> np.ndarray:
         """Windows to look at one by one."""
