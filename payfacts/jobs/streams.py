@@ -17,6 +17,7 @@ from payfacts.plans import invoice as inv
 from payfacts.plans import withdrawal as wd
 from payfacts.sources import records as src
 from payfacts.streaming import aggregates as agg
+from payfacts.streaming import steps
 from payfacts.streaming.connector import (
     InvoiceFactStream,
     WithdrawalFactStream,
@@ -67,10 +68,15 @@ WITHDRAWAL_STREAM_COLUMNS = (
 
 
 def run_invoice_stream(
-    spark: SparkSession, log_folder: str, folder: str, table: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    log_folder: str,
+    folder: str,
+    table: str | None = None,
+    max_files: int | None = None,
+    **options,
 ) -> InvoiceFactStream:
     """Drain the invoice log into fact, rejects and pending sinks under ``folder``, then flush retries."""
-    handler = InvoiceFactStream(folder)
+    handler = InvoiceFactStream(folder, **options)
     query = start(read_record_stream(spark, log_folder, table, max_files), handler, f"{folder}/_checkpoint", "invoice_facts")
     query.awaitTermination()
     handler.flush_pending(spark)
@@ -85,9 +91,10 @@ def run_withdrawal_stream(
     wallets,
     table: str | None = None,
     max_files: int | None = None,
+    **options,
 ) -> WithdrawalFactStream:
     """Drain the withdrawal log; the dimension functions are re-read for every batch."""
-    handler = WithdrawalFactStream(folder, destinations, wallets)
+    handler = WithdrawalFactStream(folder, destinations, wallets, **options)
     query = start(
         read_record_stream(spark, log_folder, table, max_files), handler, f"{folder}/_checkpoint", "withdrawal_facts"
     )
@@ -138,6 +145,22 @@ def _count(spark: SparkSession, folder: str, name: str) -> int:
     return 0 if df is None else df.count()
 
 
+def drain(spark: SparkSession, running) -> None:
+    """Wait for each (query, handler) and flush its waiting rows; then raise what failed.
+
+    A failed stream keeps neither the others from ending nor their rows from being written.
+    """
+    errors = []
+    for query, handler in running:
+        try:
+            query.awaitTermination()
+            handler.flush_pending(spark)
+        except Exception as error:
+            errors.append(error)
+    if errors:
+        raise ExceptionGroup("streams that failed", errors)
+
+
 def connector_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start both streams, each with its own checkpoint, run until drained, report rows per sink.
 
@@ -153,15 +176,7 @@ def connector_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
         start(read_record_stream(spark, tables_dir, "invoice_records.parquet"), inv_handler, f"{inv_folder}/_checkpoint", "invoice_facts"),
         start(read_record_stream(spark, tables_dir, "withdrawal_records.parquet"), wd_handler, f"{wd_folder}/_checkpoint", "withdrawal_facts"),
     ]
-    errors = []
-    for query, handler in zip(queries, (inv_handler, wd_handler), strict=True):
-        try:
-            query.awaitTermination()
-            handler.flush_pending(spark)
-        except Exception as exc:  # the other stream still runs to its end
-            errors.append(exc)
-    if errors:
-        raise errors[0]
+    drain(spark, list(zip(queries, (inv_handler, wd_handler), strict=True)))
     rows = [
         ("payment_facts", _count(spark, inv_folder, "payment_facts")),
         ("refund_facts", _count(spark, inv_folder, "refund_facts")),
@@ -190,7 +205,7 @@ def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     handler = InvoiceFactStream(f"{folder}/out")
     start(read_record_stream(spark, log_folder), handler, f"{folder}/out/_checkpoint", "invoice_facts").awaitTermination()
     second.write.parquet(f"{log_folder}/part=1")
-    resumed = InvoiceFactStream(f"{folder}/out", batches=list(handler.batches))
+    resumed = InvoiceFactStream(f"{folder}/out")
     start(read_record_stream(spark, log_folder), resumed, f"{folder}/out/_checkpoint", "invoice_facts").awaitTermination()
     resumed.flush_pending(spark)
     return invoice_stream_facts(spark, f"{folder}/out").select(
@@ -252,75 +267,36 @@ def _retry_outcomes(spark: SparkSession, folder: str, log: str) -> DataFrame:
     ).distinct()
 
 
-def _upsert(spark: SparkSession, facts_folder: str, schema: str, key: str, position, carried, work: str) -> DataFrame:
-    """Stream a fact sink folder into per-batch partials and return the merged current table."""
-    partials = f"{work}/partials"
+def _status_merge(facts: str, table: str, key: str, position: list[str], carried: list[str]):
+    """A callback that merges each step of a fact output into the stored status table."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        agg.write_partial(agg.status_partial(batch, key, position, carried), partials, batch_id)
+    def merge(spark: SparkSession, step: int) -> None:
+        rows = steps.read_step(spark, facts, step)
+        if rows is not None:
+            agg.upsert(spark, agg.status_partial(rows, key, position, carried), table, step, key)
 
-    stream = spark.readStream.schema(schema).parquet(facts_folder)
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{work}/_checkpoint")
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return agg.current_table(spark, partials, key)
+    return merge
 
 
 def payment_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current status of every payment, merged from the payment fact stream; newer facts win."""
+    """Current status of every payment, merged as the payment stream writes facts; newer facts win."""
     folder = run_folder(spark, "payment-status")
-    run_invoice_stream(spark, tables_dir, f"{folder}/stream", table="invoice_records.parquet")
-    facts = spark.read.parquet(f"{folder}/stream/payment_facts")
-    table = _upsert(
-        spark,
-        f"{folder}/stream/payment_facts",
-        facts.schema.simpleString()[len("struct<"):-1].replace(":", " "),
-        "id",
-        ["event_id", "change_idx"],
-        ["source_id", "status", "event_id", "event_time", "amount", "currency"],
-        f"{folder}/upsert",
-    )
-    return table.select(
-        "id",
-        "latest.source_id",
-        "latest.status",
-        "latest.event_id",
-        "latest.event_time",
-        "latest.amount",
-        "latest.currency",
-        "facts",
-    )
+    carried = ["source_id", "status", "event_id", "event_time", "amount", "currency"]
+    merge = _status_merge(f"{folder}/stream/payment_facts", f"{folder}/status", "id", ["event_id", "change_idx"], carried)
+    run_invoice_stream(spark, tables_dir, f"{folder}/stream", table="invoice_records.parquet", on_facts=merge)
+    return agg.current_table(spark, f"{folder}/status").select("id", *[f"latest.{c}" for c in carried], "facts")
 
 
 def withdrawal_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current status of every withdrawal, merged from the withdrawal fact stream."""
+    """Current status of every withdrawal, merged as the withdrawal stream writes facts."""
     folder = run_folder(spark, "withdrawal-status")
     dests, wals = _dimensions(spark, tables_dir)
-    run_withdrawal_stream(spark, tables_dir, f"{folder}/stream", dests, wals, table="withdrawal_records.parquet")
-    facts = spark.read.parquet(f"{folder}/stream/withdrawal_facts")
-    table = _upsert(
-        spark,
-        f"{folder}/stream/withdrawal_facts",
-        facts.schema.simpleString()[len("struct<"):-1].replace(":", " "),
-        "id",
-        ["event_id"],
-        ["status", "event_id", "amount", "currency", "error_code", "account_id"],
-        f"{folder}/upsert",
-    )
-    return table.select(
-        "id",
-        "latest.status",
-        "latest.event_id",
-        "latest.amount",
-        "latest.currency",
-        "latest.error_code",
-        "latest.account_id",
-        "facts",
+    carried = ["status", "event_id", "amount", "currency", "error_code", "account_id"]
+    merge = _status_merge(f"{folder}/stream/withdrawal_facts", f"{folder}/status", "id", ["event_id"], carried)
+    run_withdrawal_stream(
+        spark, tables_dir, f"{folder}/stream", dests, wals, table="withdrawal_records.parquet", on_facts=merge
     )
+    return agg.current_table(spark, f"{folder}/status").select("id", *[f"latest.{c}" for c in carried], "facts")
 
 
 def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, keys: list[str]) -> DataFrame:
@@ -389,4 +365,4 @@ def dimension_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     handler.flush_pending(spark)
     facts = spark.read.parquet(f"{folder}/out/withdrawal_facts")
-    return facts.select(*wd.WITHDRAWAL_FACT_COLUMNS, "batch_id")
+    return facts.select(*wd.WITHDRAWAL_FACT_COLUMNS, F.floor(F.col("step") / 2).alias("batch_id"))

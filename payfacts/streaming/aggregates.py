@@ -1,12 +1,11 @@
 """Streaming aggregations over the fact sinks and current-status upsert tables.
 
-Current status (upsert): each micro-batch of facts is reduced per id to a
-partial row ``(latest fact by position, number of facts)`` and written to its
-own ``batch_id=N`` folder (replaying a batch overwrites its partial, so a
-re-merge changes nothing). The current table is the merge of all partials:
-the latest fact wins by position, so older facts never overwrite newer ones
-whatever the batch order, and counts add up. :func:`compact` folds the
-partials into one to bound read cost.
+Current status (upsert): the facts of one step are reduced per id to a partial
+row ``(latest fact by position, number of facts)`` and merged into a stored table
+with one row per id. The latest fact wins by position, so older facts never
+overwrite newer ones whatever the order, and counts add up. The table is stored
+in buckets of the id; a step rewrites only the buckets of its own ids, from what
+they held before that step, so replaying it changes nothing.
 
 Hourly status counts and card bursts are Structured Streaming aggregations
 without a watermark: a fact that arrives days late still lands in its own
@@ -19,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payfacts.streaming import steps
+
+STATUS_BUCKETS = 16
 BURST_WINDOW = "10 minutes"
 BURST_MIN_ATTEMPTS = 5
 
@@ -39,17 +41,33 @@ def merge_partials(partials: DataFrame, key: str) -> DataFrame:
     )
 
 
-def write_partial(partial: DataFrame, folder: str, batch_id: int) -> None:
-    partial.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
-
-def current_table(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    return merge_partials(spark.read.parquet(folder).drop("batch_id"), key)
-
-
-def compact(spark: SparkSession, folder: str, target: str, key: str) -> None:
-    """Fold all partials of ``folder`` into a single partial at ``target``."""
-    current_table(spark, folder, key).write.mode("overwrite").parquet(f"{target}/batch_id=0")
+def upsert(spark: SparkSession, partial: DataFrame, table: str, step: int, key: str, buckets: int = STATUS_BUCKETS) -> None:
+    """Merge one step's partial rows into the stored ``table``."""
+    touched = steps.buckets_in(partial, key, buckets)
+    stored = _newest(spark, table, before=step)
+    if stored is not None:
+        partial = partial.unionByName(stored.where(F.col("bucket").isin(touched)).select(*partial.columns))
+    steps.write_buckets(merge_partials(partial, key), table, step, key, buckets)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored table: one row per id."""
+    rows = _newest(spark, table)
+    return None if rows is None else rows.drop("bucket", "step")
+
+
+def _newest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """Each bucket as its last step (below ``before``) left it; other files are not read."""
+    rows = steps.read_steps(spark, table)
+    if rows is None:
+        return None
+    if before is not None:
+        rows = rows.where(F.col("step") < before)
+    last = rows.groupBy("bucket").agg(F.max("step")).collect()  # one row a bucket
+    if not last:
+        return None
+    last_step = F.create_map(*[F.lit(value) for row in last for value in row])
+    return rows.where(F.col("step") == last_step[F.col("bucket")])
 
 
 def hourly_status_counts(payment_facts: DataFrame, ts: Column) -> DataFrame:

@@ -4,43 +4,52 @@ Each stream reads its log with a declared record schema and processes every
 micro-batch in ``foreachBatch``:
 
 1. decode the batch and quarantine undecodable records;
-2. append the batch's state-changing changes to a **history** table (the as-of
-   lookups need all earlier state, which analytic windows cannot keep on a
-   stream); a status may arrive at any age, so history never expires;
+2. append the batch's state-changing changes to a **history** table and the
+   numbers of its events to an **events** table (the as-of lookups need all
+   earlier state, which analytic windows cannot keep on a stream); a status may
+   arrive at any age, so neither expires;
 3. resolve the batch's accepted changes, plus the changes still **pending**
    from earlier batches, against the history with the same as-of lookups as the
    batch jobs;
 4. write facts, rejects and the new pending set.
 
-Every output of batch ``N`` goes to its own ``batch_id=N`` folder and is
-overwritten when a failed batch is replayed, so replays are idempotent. Changes
-whose invoice, payment, withdrawal, destination or wallet is missing stay
-pending and are retried with every later batch until found or until
-``max_attempts`` batches have tried them; only then are they rejected. Other
-rows of the batch proceed meanwhile. :func:`flush_pending` runs the retry once
-more as a batch job (an idle stream runs no batches) and rejects what is left.
+Both tables are stored in buckets of ``source_id``. A batch reads the buckets of
+its own entities only, and of those only the rows of its entities.
+
+A change stays pending while an earlier event of its entity has not arrived, or
+while its invoice, payment, withdrawal, destination or wallet is missing. It is
+retried with every later batch until ``max_attempts`` batches have tried it; then
+it is resolved with the state there is, to a fact or a reject. Facts once written
+never change. Other rows of the batch proceed meanwhile. ``flush_pending`` runs
+the last retry as a batch job, for an idle stream runs no batches.
+
+Outputs are written in steps (:mod:`payfacts.streaming.steps`), so replaying a
+failed batch replaces what it wrote.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfacts import schemas
 from payfacts.operators.changes import accepted_invoice_changes, explode_invoice_changes
 from payfacts.operators.changes import accepted_withdrawal_changes, withdrawal_changes
+from payfacts.operators.completeness import first_missing_events
 from payfacts.operators.lookups import change_identities, resolve_changes
-from payfacts.operators.state import invoice_state_changes
+from payfacts.operators.state import invoice_state_changes, withdrawal_state_changes
 from payfacts.plans import invoice as inv
 from payfacts.plans import withdrawal as wd
 from payfacts.session import materialize
 from payfacts.sources.records import RECORD_COLUMNS, decode_invoice_log, decode_withdrawal_log, spread_for_decode
+from payfacts.streaming import steps
 
 DEFAULT_MAX_ATTEMPTS = 300
+# Buckets of the history: more of them let a batch skip more, at the price of more files a batch.
+DEFAULT_HISTORY_BUCKETS = 16
 INVOICE_RETRYABLE = (inv.INVOICE_NOT_FOUND, inv.PAYMENT_NOT_FOUND)
 WITHDRAWAL_RETRYABLE = (wd.WITHDRAWAL_NOT_FOUND, wd.DESTINATION_NOT_FOUND, wd.WALLET_NOT_FOUND)
 
@@ -58,40 +67,6 @@ def read_record_stream(spark: SparkSession, folder: str, table: str | None = Non
     return reader.parquet(f"{folder}/{table[:-1]}[{table[-1]}]" if table else folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _write(df: DataFrame, folder: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
-
-
-def _read_all(spark: SparkSession, folder: str, name: str, up_to: int | None = None) -> DataFrame | None:
-    path = f"{folder}/{name}"
-    if not _exists(spark, path):
-        return None
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:  # only empty batches written so far
-        return None
-    if up_to is not None:
-        df = df.where(F.col("batch_id") <= up_to)
-    return df.drop("batch_id")
-
-
-def _read_batch(spark: SparkSession, folder: str, name: str, batch_id: int) -> DataFrame | None:
-    path = f"{folder}/{name}/batch_id={batch_id}"
-    if not _exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # an empty batch folder
-        return None
-
-
 def _state_rows(changes: DataFrame) -> DataFrame:
     """Exploded invoice changes that alter state, as stored in the history table."""
     payload = F.col("change.invoice_payment_change.payload")
@@ -106,130 +81,163 @@ def _state_rows(changes: DataFrame) -> DataFrame:
 
 
 @dataclass
-class InvoiceFactStream:
-    """foreachBatch handler of the invoice stream; all outputs live under ``folder``."""
+class FactStream:
+    """What both fact streams share: a ``foreachBatch`` handler whose outputs live under ``folder``.
+
+    ``on_facts``, if given, is called with the session and the step after each
+    step's outputs are written, and again when a batch is replayed.
+    """
 
     folder: str
-    max_attempts: int = DEFAULT_MAX_ATTEMPTS
-    batches: list[int] = field(default_factory=list)
+    max_attempts: int = field(default=DEFAULT_MAX_ATTEMPTS, kw_only=True)
+    history_buckets: int = field(default=DEFAULT_HISTORY_BUCKETS, kw_only=True)
+    on_facts: Callable[[SparkSession, int], None] | None = field(default=None, kw_only=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = materialize(decode_invoice_log(spread_for_decode(batch)).drop("value", "data"))
-        changes = explode_invoice_changes(decoded)
-        _write(_state_rows(changes), self.folder, "history", batch_id)
-        accepted = accepted_invoice_changes(changes).withColumn("attempts", F.lit(0))
-        pending = _read_batch(spark, self.folder, "pending", batch_id - 1)
+        """Handle one micro-batch."""
+        spark, step = batch.sparkSession, 2 * batch_id
+        decoded = materialize(self.decode(spread_for_decode(batch)))
+        changes = self.changes(decoded)
+        events = decoded.where(F.col("source_id").isNotNull()).select("source_id", "event_id").distinct()
+        for name, rows in (("history", self.state_rows(changes)), ("events", events)):
+            steps.write_buckets(rows, f"{self.folder}/{name}", step, "source_id", self.history_buckets)
+        accepted = self.accept(changes).withColumn("attempts", F.lit(0))
+        pending = self._pending_before(spark, step)
         if pending is not None:
-            accepted = accepted.unionByName(pending.drop("batch_id"))
-        record_rejects = inv.record_rejects_of(decoded)
-        self._resolve_and_write(spark, accepted, record_rejects, batch_id, final=False)
+            accepted = accepted.unionByName(pending)
+        self._resolve_and_write(spark, accepted, self.record_rejects(decoded), step, final=False)
         decoded.unpersist()
-        self.batches.append(batch_id)
 
-    def _resolve_and_write(self, spark, accepted, record_rejects, batch_id: int, final: bool) -> None:
-        history = _read_all(spark, self.folder, "history", batch_id)
-        state = invoice_state_changes(history)
+    def flush_pending(self, spark: SparkSession) -> None:
+        """Retry the pending changes once more with all history and settle what is left.
+
+        Call it after the stream has been drained. The stream can go on later.
+        """
+        written = steps.steps_written(spark, f"{self.folder}/pending")
+        if not written or written[-1] % 2:
+            return
+        pending = steps.read_step(spark, f"{self.folder}/pending", written[-1])
+        if pending is not None and not pending.isEmpty():
+            self._resolve_and_write(spark, pending, None, written[-1] + 1, final=True)
+
+    def _pending_before(self, spark: SparkSession, step: int) -> DataFrame | None:
+        folder = f"{self.folder}/pending"
+        flushed = steps.exists(spark, f"{folder}/step={step - 1}")
+        return None if flushed else steps.read_step(spark, folder, step - 2)
+
+    def history(self, name: str, ids: DataFrame, buckets: list[int], step: int) -> DataFrame:
+        """Rows of the history or events table for the entities ``ids``, up to ``step``."""
+        stored = steps.read_steps(ids.sparkSession, f"{self.folder}/{name}")
+        if stored is None:
+            nothing = self.decode(ids.sparkSession.createDataFrame([], schemas.RECORD))
+            return self.state_rows(self.changes(nothing)) if name == "history" else nothing.select("source_id", "event_id")
+        own = stored.where(F.col("bucket").isin(buckets) & (F.col("step") <= step)).drop("bucket", "step")
+        return own.join(ids, "source_id", "left_semi")
+
+    def _resolve_and_write(self, spark, accepted: DataFrame, record_rejects, step: int, final: bool) -> None:
         accepted = materialize(accepted)
-        max_seq = accepted.agg(F.max("event_id")).first()[0] or 0
-        resolved = resolve_changes(change_identities(accepted), state, max_seq=int(max_seq))
-        enriched = materialize(inv.fact_columns(inv._join_resolution(accepted, resolved)))
-        retry = F.col("reject_reason").isin(list(INVOICE_RETRYABLE)) & (F.col("attempts") + 1 < self.max_attempts)
-        if final:
-            retry = F.lit(False)
-        for kind in (inv.PAYMENT, inv.REFUND, inv.CHARGEBACK):
-            facts = enriched.where((F.col("kind") == kind) & F.col("reject_reason").isNull())
-            cols = [F.col("fact_payment_id").alias("payment_id") if c == "payment_id" else c for c in inv.FACT_COLUMNS[kind]]
-            _write(facts.select(*cols), self.folder, f"{kind}_facts", batch_id)
-        rejects = enriched.where(F.col("reject_reason").isNotNull() & ~retry).select(*inv.REJECT_COLUMNS)
+        ids = accepted.select("source_id").distinct()
+        buckets = steps.buckets_in(ids, "source_id", self.history_buckets)
+        max_seq = int(accepted.agg(F.max("event_id")).first()[0] or 0)
+        resolved = self.enrich(accepted, self.history("history", ids, buckets, step), max_seq)
+        held = F.lit(False)
+        if not final:
+            missing = first_missing_events(self.history("events", ids, buckets, step))
+            resolved = resolved.join(missing, "source_id", "left")
+            unsettled = F.col("reject_reason").isin(list(self.retryable)) | (F.col("event_id") > F.col("first_missing"))
+            held = F.coalesce(unsettled, F.lit(False)) & (F.col("attempts") + 1 < self.max_attempts)
+        resolved = materialize(resolved.withColumn("held", held))
+        settled = resolved.where(~F.col("held"))
+        for name, facts in self.facts(settled.where(F.col("reject_reason").isNull())).items():
+            steps.write_step(facts, f"{self.folder}/{name}", step)
+        rejects = settled.where(F.col("reject_reason").isNotNull()).select(*self.reject_columns)
         if record_rejects is not None:
             rejects = record_rejects.unionByName(rejects)
-        _write(rejects, self.folder, "invoice_rejects", batch_id)
-        still = enriched.where(F.col("reject_reason").isNotNull() & retry).select(
+        steps.write_step(rejects, f"{self.folder}/{self.rejects_name}", step)
+        if self.on_facts:
+            self.on_facts(spark, step)
+        waiting = resolved.where(F.col("held")).select(
             *[c for c in accepted.columns if c != "attempts"], (F.col("attempts") + 1).alias("attempts")
         )
-        _write(still, self.folder, "pending", batch_id)
-        enriched.unpersist()
+        steps.write_step(waiting, f"{self.folder}/pending", step)
+        resolved.unpersist()
         accepted.unpersist()
 
-    def flush_pending(self, spark: SparkSession) -> None:
-        """Retry the pending changes once more against all history, then reject what is left."""
-        if not self.batches:
-            return
-        last = max(self.batches)
-        pending = _read_batch(spark, self.folder, "pending", last)
-        if pending is None:
-            return
-        self._resolve_and_write(spark, pending.drop("batch_id"), None, last + 1, final=True)
-        self.batches.append(last + 1)
+
+@dataclass
+class InvoiceFactStream(FactStream):
+    """Handler of the invoice stream: payment, refund and chargeback facts, and rejects."""
+
+    retryable = INVOICE_RETRYABLE
+    reject_columns = inv.REJECT_COLUMNS
+    rejects_name = "invoice_rejects"
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        return decode_invoice_log(records).drop("value", "data")
+
+    def changes(self, decoded: DataFrame) -> DataFrame:
+        return explode_invoice_changes(decoded)
+
+    def state_rows(self, changes: DataFrame) -> DataFrame:
+        return _state_rows(changes)
+
+    def accept(self, changes: DataFrame) -> DataFrame:
+        return accepted_invoice_changes(changes)
+
+    def record_rejects(self, decoded: DataFrame) -> DataFrame:
+        return inv.record_rejects_of(decoded)
+
+    def enrich(self, accepted: DataFrame, history: DataFrame, max_seq: int) -> DataFrame:
+        resolved = resolve_changes(change_identities(accepted), invoice_state_changes(history), max_seq=max_seq)
+        return inv.fact_columns(inv._join_resolution(accepted, resolved))
+
+    def facts(self, settled: DataFrame) -> dict[str, DataFrame]:
+        out = {}
+        for kind, names in inv.FACT_COLUMNS.items():
+            columns = [F.col("fact_payment_id").alias(c) if c == "payment_id" else F.col(c) for c in names]
+            out[f"{kind}_facts"] = settled.where(F.col("kind") == kind).select(*columns)
+        return out
 
 
 @dataclass
-class WithdrawalFactStream:
-    """foreachBatch handler of the withdrawal stream.
+class WithdrawalFactStream(FactStream):
+    """Handler of the withdrawal stream.
 
     ``destinations`` and ``wallets`` are functions returning the current
     dimension tables; they are called for every batch, so replaced rows are
     seen from the next batch on without restarting the stream.
     """
 
-    folder: str
-    destinations: callable
-    wallets: callable
-    max_attempts: int = DEFAULT_MAX_ATTEMPTS
-    batches: list[int] = field(default_factory=list)
+    destinations: Callable[[], DataFrame]
+    wallets: Callable[[], DataFrame]
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = materialize(decode_withdrawal_log(spread_for_decode(batch)).drop("value"))
-        changes = withdrawal_changes(decoded)
-        _write(changes.where(F.col("change_arm").isin("created", "route")), self.folder, "history", batch_id)
-        accepted = accepted_withdrawal_changes(changes).withColumn("attempts", F.lit(0))
-        pending = _read_batch(spark, self.folder, "pending", batch_id - 1)
-        if pending is not None:
-            accepted = accepted.unionByName(pending.drop("batch_id"))
-        record_rejects = decoded.where(F.col("record_reason").isNotNull()).select(
+    retryable = WITHDRAWAL_RETRYABLE
+    reject_columns = wd.REJECT_COLUMNS
+    rejects_name = "withdrawal_rejects"
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        return decode_withdrawal_log(records).drop("value")
+
+    def changes(self, decoded: DataFrame) -> DataFrame:
+        return withdrawal_changes(decoded)
+
+    def state_rows(self, changes: DataFrame) -> DataFrame:
+        return withdrawal_state_changes(changes)
+
+    def accept(self, changes: DataFrame) -> DataFrame:
+        return accepted_withdrawal_changes(changes)
+
+    def record_rejects(self, decoded: DataFrame) -> DataFrame:
+        return decoded.where(F.col("record_reason").isNotNull()).select(
             *RECORD_COLUMNS, "source_id", "event_id", F.col("record_reason").alias("reject_reason")
         )
-        self._resolve_and_write(spark, accepted, record_rejects, batch_id, final=False)
-        decoded.unpersist()
-        self.batches.append(batch_id)
 
-    def _resolve_and_write(self, spark, accepted, record_rejects, batch_id: int, final: bool) -> None:
-        history = _read_all(spark, self.folder, "history", batch_id)
-        accepted = materialize(accepted)
-        max_seq = accepted.agg(F.max("event_id")).first()[0] or 0
-        with_state = wd.lookup_withdrawal_state(accepted, history, max_seq=int(max_seq))
-        enriched = materialize(wd.fact_columns(wd.join_dimensions(with_state, self.destinations(), self.wallets())))
-        retry = F.col("reject_reason").isin(list(WITHDRAWAL_RETRYABLE)) & (F.col("attempts") + 1 < self.max_attempts)
-        if final:
-            retry = F.lit(False)
-        _write(
-            enriched.where(F.col("reject_reason").isNull()).select(*wd.WITHDRAWAL_FACT_COLUMNS),
-            self.folder,
-            "withdrawal_facts",
-            batch_id,
-        )
-        rejects = enriched.where(F.col("reject_reason").isNotNull() & ~retry).select(*wd.REJECT_COLUMNS)
-        if record_rejects is not None:
-            rejects = record_rejects.unionByName(rejects)
-        _write(rejects, self.folder, "withdrawal_rejects", batch_id)
-        still = enriched.where(F.col("reject_reason").isNotNull() & retry).select(
-            *[c for c in accepted.columns if c != "attempts"], (F.col("attempts") + 1).alias("attempts")
-        )
-        _write(still, self.folder, "pending", batch_id)
-        enriched.unpersist()
-        accepted.unpersist()
+    def enrich(self, accepted: DataFrame, history: DataFrame, max_seq: int) -> DataFrame:
+        with_state = wd.lookup_withdrawal_state(accepted, history, max_seq=max_seq)
+        return wd.fact_columns(wd.join_dimensions(with_state, self.destinations(), self.wallets()))
 
-    def flush_pending(self, spark: SparkSession) -> None:
-        if not self.batches:
-            return
-        last = max(self.batches)
-        pending = _read_batch(spark, self.folder, "pending", last)
-        if pending is None:
-            return
-        self._resolve_and_write(spark, pending.drop("batch_id"), None, last + 1, final=True)
-        self.batches.append(last + 1)
+    def facts(self, settled: DataFrame) -> dict[str, DataFrame]:
+        return {"withdrawal_facts": settled.select(*wd.WITHDRAWAL_FACT_COLUMNS)}
 
 
 def start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
@@ -239,25 +247,7 @@ def start(stream: DataFrame, handler, checkpoint: str, name: str, available_now:
     return writer.start()
 
 
-def batches_written(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids with history written under ``folder`` (to resume a handler after a restart)."""
-    path = f"{folder}/history"
-    if not _exists(spark, path):
-        return []
-    return sorted(
-        int(name.split("=", 1)[1])
-        for name in (os.path.basename(str(p.getPath())) for p in _list(spark, path))
-        if name.startswith("batch_id=")
-    )
-
-
-def _list(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.listStatus(hpath)
-
-
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Every batch's rows of one output (facts, rejects) written under ``folder``."""
-    return _read_all(spark, folder, name)
+    """Every step's rows of one output (facts, rejects, pending) written under ``folder``."""
+    rows = steps.read_steps(spark, f"{folder}/{name}")
+    return None if rows is None else rows.drop("step")
