@@ -29,6 +29,15 @@ def withdrawal_pipeline(spark: SparkSession, tables_dir: str, **options) -> With
     )
 
 
+def output_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder that every run of ``name`` over ``tables_dir`` writes to, so that a rerun replaces its tables."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or name an output folder")
+    tables = uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip("/")).hex
+    return f"{base.rstrip('/')}/payfacts-outputs/{name}-{tables}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, under the session's shared checkpoint folder."""
     base = checkpoint_dir(spark)

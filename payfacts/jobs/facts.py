@@ -7,6 +7,8 @@ micro-batches).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from payfacts.operators.state import invoice_state_history as build_invoice_stat
 from payfacts.operators.state import withdrawal_state_history as build_withdrawal_state_history
 from payfacts.plans import invoice as inv
 from payfacts.plans.invoice import InvoicePipeline
-from payfacts.plans.withdrawal import WithdrawalPipeline
+from payfacts.plans.withdrawal import WITHDRAWAL_FACT_COLUMNS, WithdrawalPipeline
 from payfacts.sources import records as src
-from payfacts.sources.sinks import fact_records, write_table
+from payfacts.sources.sinks import fact_records, read_records, write_table, write_topics
 
-from payfacts.jobs.common import invoice_pipeline, run_folder, withdrawal_pipeline
+from payfacts.jobs.common import invoice_pipeline, output_folder, run_folder, withdrawal_pipeline
 
 RETRYABLE = ("invoice_not_found", "payment_not_found", "withdrawal_not_found", "destination_not_found", "wallet_not_found")
 
@@ -286,34 +288,40 @@ def payment_facts_from_records(records: DataFrame, value_decoder=src.utf8_text)
     return InvoicePipeline(records, value_decoder=value_decoder).payment_facts()
 
 
-def all_fact_frames(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline) -> dict[str, DataFrame]:
-    return {
-        PAYMENT: invoice.payment_facts(),
-        REFUND: invoice.refund_facts(),
-        CHARGEBACK: invoice.chargeback_facts(),
-        WITHDRAWAL: withdrawal.facts(),
-    }
+def all_fact_frames(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline, *also: str) -> dict[str, DataFrame]:
+    """The four fact outputs by kind, each with the record columns ``also``."""
+    kinds = {kind: invoice.facts(kind, *also) for kind in (PAYMENT, REFUND, CHARGEBACK)}
+    return kinds | {WITHDRAWAL: withdrawal.facts(*also)}
+
+
+FACT_COLUMNS = {**inv.FACT_COLUMNS, WITHDRAWAL: WITHDRAWAL_FACT_COLUMNS}
+
+
+def write_fact_topics(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Write each fact kind's records to its own folder under ``folder``; returns them as read back."""
+    invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
+    frames = all_fact_frames(invoice, withdrawal_pipeline(spark, tables_dir), "partition", "offset")
+    records = [fact_records(facts, kind) for kind, facts in frames.items()]
+    write_topics(reduce(DataFrame.unionByName, records), folder)
+    return spark.read.schema("key string, value binary, fact_kind string").parquet(folder)
 
 
 def fact_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four fact outputs as keyed (key, JSON value) records, keyed by the input record key."""
-    invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
-    frames = all_fact_frames(invoice, withdrawal_pipeline(spark, tables_dir))
-    out = None
-    for kind, df in frames.items():
-        rec = fact_records(df, kind)
-        out = rec if out is None else out.unionByName(rec)
-    return out
+    return write_fact_topics(spark, tables_dir, run_folder(spark, "topics")).select("fact_kind", "key", "value")
+
+
+READ_BACK_COLUMNS = (
+    "key", "id", "event_time", "status", "amount", "currency", "party_id", "shop_id", "card_token", "provider_id",
+    "terminal_id", "country", "payer_type", "mobile", "recurrent", "error_code", "error_reason",
+)
 
 
 def read_fact_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment fact records written as (key, value) and read back with the declared schema."""
-    from payfacts.sources.sinks import read_payment_records
-
     folder = run_folder(spark, "payment-records")
-    records = fact_records(invoice_pipeline(spark, tables_dir).payment_facts(), PAYMENT).select("key", "value")
-    records.write.mode("overwrite").parquet(folder)
-    return read_payment_records(spark.read.parquet(folder))
+    fact_records(payment_facts(spark, tables_dir), PAYMENT).select("key", "value").write.parquet(folder)
+    return read_records(spark.read.parquet(folder), FACT_COLUMNS[PAYMENT]).select(*READ_BACK_COLUMNS)
 
 
 def distinct_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,11 +356,15 @@ def backfill_from(invoice: InvoicePipeline, withdrawal: WithdrawalPipeline, out_
     return counts
 
 
-def backfill_all_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Process both logs from the beginning into four fact tables and two rejects tables."""
+def backfill_all_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Process both logs from the beginning into four fact tables and two rejects tables.
+
+    The tables under ``out_dir`` are replaced. By default that is one folder for
+    each input folder, under the session's checkpoint folder.
+    """
     invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
     withdrawal = withdrawal_pipeline(spark, tables_dir)
-    counts = backfill_from(invoice, withdrawal, run_folder(spark, "backfill"))
+    counts = backfill_from(invoice, withdrawal, out_dir or output_folder(spark, "backfill", tables_dir))
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

@@ -41,7 +41,15 @@ from payfacts.operators.changes import (
 from payfacts.operators.lookups import IDENTITY, change_identities, resolve_changes
 from payfacts.operators.state import InvoiceStateChanges, invoice_state_changes
 from payfacts.session import cut_lineage
-from payfacts.sources.records import RECORD_COLUMNS, ValueDecoder, decode_invoice_log, spread_for_decode, utf8_text
+from payfacts.sources.records import (
+    QUARANTINE,
+    RECORD_COLUMNS,
+    ValueDecoder,
+    apply_corrupt_policy,
+    decode_invoice_log,
+    spread_for_decode,
+    utf8_text,
+)
 
 INVOICE_NOT_FOUND = "invoice_not_found"
 PAYMENT_NOT_FOUND = "payment_not_found"
@@ -179,10 +187,12 @@ class InvoicePipeline:
     chargeback_statuses: tuple[str, ...] = CHARGEBACK_FACT_STATUSES
     materialize: bool = True
     share_enriched: bool = False
+    on_corrupt: str = QUARANTINE
 
     @cached_property
     def decoded(self) -> DataFrame:
         decoded = decode_invoice_log(spread_for_decode(self.records), self.value_decoder).drop("value", "data")
+        decoded = apply_corrupt_policy(decoded, self.on_corrupt)
         return cut_lineage(decoded) if self.materialize else decoded
 
     @cached_property
@@ -230,10 +240,10 @@ class InvoicePipeline:
         enriched = fact_columns(_join_resolution(self.accepted, self.resolved))
         return cut_lineage(enriched) if self.share_enriched else enriched
 
-    def facts(self, kind: str) -> DataFrame:
-        """Fact rows of one kind, in the declared column order."""
+    def facts(self, kind: str, *also: str) -> DataFrame:
+        """Fact rows of one kind, in the declared column order, then the record columns ``also``."""
         cols = [F.col("fact_payment_id").alias("payment_id") if c == "payment_id" else c for c in FACT_COLUMNS[kind]]
-        return self.enriched.where((F.col("kind") == kind) & F.col("reject_reason").isNull()).select(*cols)
+        return self.enriched.where((F.col("kind") == kind) & F.col("reject_reason").isNull()).select(*cols, *also)
 
     def payment_facts(self) -> DataFrame:
         return self.facts(PAYMENT)

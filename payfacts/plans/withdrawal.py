@@ -30,9 +30,19 @@ from payfacts.functions.resources import (
 )
 from payfacts.operators.asof import DEFAULT_BLOCK_SIZE, asof
 from payfacts.operators.changes import WITHDRAWAL_FACT_STATUSES, accepted_withdrawal_changes, withdrawal_changes
+from payfacts.functions.times import event_ts
+from payfacts.operators.versions import version_in_force
 from payfacts.operators.state import withdrawal_state_changes, withdrawal_state_values
 from payfacts.session import cut_lineage
-from payfacts.sources.records import RECORD_COLUMNS, ValueDecoder, decode_withdrawal_log, spread_for_decode, utf8_text
+from payfacts.sources.records import (
+    QUARANTINE,
+    RECORD_COLUMNS,
+    ValueDecoder,
+    apply_corrupt_policy,
+    decode_withdrawal_log,
+    spread_for_decode,
+    utf8_text,
+)
 
 WITHDRAWAL_NOT_FOUND = "withdrawal_not_found"
 DESTINATION_NOT_FOUND = "destination_not_found"
@@ -99,6 +109,34 @@ def join_dimensions(with_state: DataFrame, destinations: DataFrame, wallets: Dat
     )
 
 
+def join_versions(with_state: DataFrame, destination_versions: DataFrame, wallet_versions: DataFrame) -> DataFrame:
+    """Left-join the destination and wallet as they stood at the event, with the start of the version used."""
+    timed = with_state.withColumns(
+        {
+            "_at": event_ts(F.col("created_at")),
+            "_dest_id": F.col("state_created.destination_id"),
+            "_wallet_id": F.col("state_created.wallet_id"),
+        }
+    )
+    dest = version_in_force(timed, "_dest_id", "_at", destination_versions, "destination_id", ["resource"])
+    wal = version_in_force(timed, "_wallet_id", "_at", wallet_versions, "wallet_id", ["account"])
+    return (
+        timed.join(dest.withColumnRenamed("version", "_dest"), ["_dest_id", "_at"], "left")
+        .join(wal.withColumnRenamed("version", "_wallet"), ["_wallet_id", "_at"], "left")
+        .withColumns(
+            {
+                "dest_resource": F.col("_dest.resource"),
+                "dest_found": F.col("_dest").isNotNull(),
+                "destination_valid_from": F.col("_dest.valid_from"),
+                "wallet_account": F.col("_wallet.account"),
+                "wallet_found": F.col("_wallet").isNotNull(),
+                "wallet_valid_from": F.col("_wallet.valid_from"),
+            }
+        )
+        .drop("_at", "_dest_id", "_wallet_id", "_dest", "_wallet")
+    )
+
+
 def provider_columns(route: F.Column, resource: F.Column) -> dict[str, F.Column]:
     """Withdrawal provider info: all null without a route; otherwise route ids
     as text (a missing terminal gives '0') and the destination card's country."""
@@ -158,10 +196,12 @@ class WithdrawalPipeline:
     block_size: int = DEFAULT_BLOCK_SIZE
     statuses: tuple[str, ...] = WITHDRAWAL_FACT_STATUSES
     materialize: bool = True
+    on_corrupt: str = QUARANTINE
 
     @cached_property
     def decoded(self) -> DataFrame:
         decoded = decode_withdrawal_log(spread_for_decode(self.records), self.value_decoder).drop("value")
+        decoded = apply_corrupt_policy(decoded, self.on_corrupt)
         return cut_lineage(decoded) if self.materialize else decoded
 
     @cached_property
@@ -185,8 +225,8 @@ class WithdrawalPipeline:
     def enriched(self) -> DataFrame:
         return fact_columns(join_dimensions(self.with_state, self.destinations, self.wallets))
 
-    def facts(self) -> DataFrame:
-        return self.enriched.where(F.col("reject_reason").isNull()).select(*WITHDRAWAL_FACT_COLUMNS)
+    def facts(self, *also: str) -> DataFrame:
+        return self.enriched.where(F.col("reject_reason").isNull()).select(*WITHDRAWAL_FACT_COLUMNS, *also)
 
     def change_rejects(self) -> DataFrame:
         return self.enriched.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)

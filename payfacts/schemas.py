@@ -190,3 +190,7 @@ DESTINATION_RESOURCE = _s(
 DESTINATIONS = _s(("destination_id", S), ("identity_id", S), ("resource", DESTINATION_RESOURCE))
 ACCOUNT = _s(("id", S), ("identity", S), ("currency", CURRENCY))
 WALLETS = _s(("wallet_id", S), ("account", ACCOUNT), ("name", S))
+DESTINATION_VERSIONS = _s(
+    ("destination_id", S), ("valid_from", TimestampType()), ("identity_id", S), ("resource", DESTINATION_RESOURCE)
+)
+WALLET_VERSIONS = _s(("wallet_id", S), ("valid_from", TimestampType()), ("account", ACCOUNT), ("name", S))

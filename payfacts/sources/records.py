@@ -34,6 +34,11 @@ CORRUPT_ENVELOPE = "corrupt_envelope"
 MISSING_PAYLOAD = "missing_payload"
 CORRUPT_PAYLOAD = "corrupt_payload"
 
+# What to do with a record whose envelope or payload text is missing: set it aside, or stop the job.
+QUARANTINE = "quarantine"
+FAIL = "fail"
+FATAL_REASONS = (CORRUPT_ENVELOPE, MISSING_PAYLOAD)
+
 # A decode stage turns a record's raw ``value`` into the envelope JSON text.
 ValueDecoder = Callable[[Column], Column]
 
@@ -57,6 +62,16 @@ def destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, "destinations", schemas.DESTINATIONS)
 
 
+def destination_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each payout destination, from its ``valid_from`` on."""
+    return _table(spark, tables_dir, "destination_versions", schemas.DESTINATION_VERSIONS)
+
+
+def wallet_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each wallet, from its ``valid_from`` on."""
+    return _table(spark, tables_dir, "wallet_versions", schemas.WALLET_VERSIONS)
+
+
 def wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of wallets, one row per wallet."""
     return _table(spark, tables_dir, "wallets", schemas.WALLETS)
@@ -167,3 +182,20 @@ def base64_text(value: Column) -> Column:
     text = utf8_text(value)
     raw = F.try_to_binary(text, F.lit("base64"))
     return utf8_text(raw)
+
+
+def apply_corrupt_policy(decoded: DataFrame, policy: str) -> DataFrame:
+    """``decoded`` under the policy for unreadable records.
+
+    ``quarantine`` leaves them in, to be written as rejects. ``fail`` stops the
+    job at one, with an error that names its topic, partition, offset and reason.
+    """
+    if policy == QUARANTINE:
+        return decoded
+    if policy != FAIL:
+        raise ValueError(f"unknown policy for corrupt records: {policy}")
+    message = F.format_string(
+        "unreadable record: topic %s, partition %d, offset %d, %s", "topic", "partition", "offset", "record_reason"
+    )
+    fatal = F.coalesce(F.col("record_reason").isin(*FATAL_REASONS), F.lit(False))
+    return decoded.where(F.when(~fatal, F.lit(True)).otherwise(F.raise_error(message)))

@@ -1,4 +1,4 @@
-"""Fact sinks: keyed JSON records for a message topic, typed tables, and reading records back.
+"""Fact sinks: keyed JSON records for message topics, typed tables, and reading records back.
 
 A fact record keeps the **input record key** (not the fact id), so consumers
 see facts in the same per-key order as the log they came from. Its value is
@@ -7,58 +7,50 @@ the UTF-8 JSON of the fact's non-lineage columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 LINEAGE = ("key", "source_id", "event_id", "change_idx")
+# Where a fact's change stood in the input log.
+POSITION = ("partition", "offset", "change_idx")
+# Fact fields that aren't text.
+FIELD_TYPES = {"amount": LongType(), "mobile": BooleanType(), "recurrent": BooleanType()}
+
 
-# Declared value schema of a serialized payment fact, as read back.
-PAYMENT_RECORD_VALUE = StructType(
-    [
-        StructField(name, dtype, True)
-        for name, dtype in [
-            ("id", StringType()),
-            ("event_time", StringType()),
-            ("status", StringType()),
-            ("amount", LongType()),
-            ("currency", StringType()),
-            ("party_id", StringType()),
-            ("shop_id", StringType()),
-            ("card_token", StringType()),
-            ("provider_id", StringType()),
-            ("terminal_id", StringType()),
-            ("country", StringType()),
-            ("payer_type", StringType()),
-            ("mobile", BooleanType()),
-            ("recurrent", BooleanType()),
-            ("error_code", StringType()),
-            ("error_reason", StringType()),
-        ]
-    ]
-)
+def value_schema(fact_columns: Sequence[str]) -> StructType:
+    """The declared schema of a record's value, for facts with these columns."""
+    fields = [c for c in fact_columns if c not in LINEAGE]
+    return StructType([StructField(c, FIELD_TYPES.get(c, StringType()), True) for c in fields])
 
 
 def fact_records(facts: DataFrame, kind: str) -> DataFrame:
-    """``(fact_kind, key, value)`` records of one fact output; value is JSON bytes."""
-    payload = [c for c in facts.columns if c not in LINEAGE]
-    value = F.to_json(F.struct(*[F.col(c) for c in payload])).cast("binary")
-    return facts.select(F.lit(kind).alias("fact_kind"), F.col("key"), value.alias("value"))
+    """``(fact_kind, key, value)`` records of one fact output, with the position columns that ``facts`` has."""
+    payload = [c for c in facts.columns if c not in LINEAGE and c not in POSITION]
+    value = F.to_json(F.struct(*payload)).cast("binary")
+    return facts.select(
+        F.lit(kind).alias("fact_kind"), "key", value.alias("value"), *[c for c in POSITION if c in facts.columns]
+    )
 
 
-def to_topic_order(records: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Co-locate records by key and keep their input order within each key.
+def write_topics(records: DataFrame, path: str) -> None:
+    """Write records with their positions as one folder per fact kind, replacing a previous run.
 
-    ``records`` must carry the input position columns ``partition``, ``offset``
-    and ``change_idx``; they are dropped after sorting.
+    Records of one key keep the order of their input, within a file and over the
+    files in name order. Ranges are cut by key and position, so a busy key
+    spreads over several files.
     """
-    parts = records.repartition(num_partitions, "key") if num_partitions else records.repartition("key")
-    return parts.sortWithinPartitions("key", "partition", "offset", "change_idx").drop("partition", "offset", "change_idx")
+    order = ["fact_kind", "key", *POSITION]
+    ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.drop(*POSITION).write.mode("overwrite").partitionBy("fact_kind").parquet(path)
 
 
-def write_topic_folder(records: DataFrame, path: str) -> None:
-    """Write keyed records (one folder per fact kind) as a file-based topic, replacing a previous run."""
-    records.write.mode("overwrite").partitionBy("fact_kind").parquet(path)
+def read_records(records: DataFrame, fact_columns: Sequence[str]) -> DataFrame:
+    """Records of one fact kind as typed rows: ``key`` and the kind's non-lineage columns."""
+    value = F.from_json(F.col("value").cast("string"), value_schema(fact_columns))
+    return records.select("key", value.alias("v")).select("key", "v.*")
 
 
 def write_table(df: DataFrame, path: str) -> int:
@@ -69,9 +61,3 @@ def write_table(df: DataFrame, path: str) -> int:
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
-
-
-def read_payment_records(records: DataFrame) -> DataFrame:
-    """Decode serialized payment fact records with the declared value schema."""
-    value = F.from_json(F.col("value").cast("string"), PAYMENT_RECORD_VALUE)
-    return records.select("key", value.alias("v")).select("key", "v.*")

@@ -44,7 +44,14 @@ from payfacts.operators.state import invoice_state_changes, withdrawal_state_cha
 from payfacts.plans import invoice as inv
 from payfacts.plans import withdrawal as wd
 from payfacts.session import materialize
-from payfacts.sources.records import RECORD_COLUMNS, decode_invoice_log, decode_withdrawal_log, spread_for_decode
+from payfacts.sources.records import (
+    QUARANTINE,
+    RECORD_COLUMNS,
+    apply_corrupt_policy,
+    decode_invoice_log,
+    decode_withdrawal_log,
+    spread_for_decode,
+)
 from payfacts.streaming import steps
 
 DEFAULT_MAX_ATTEMPTS = 300
@@ -91,12 +98,13 @@ class FactStream:
     folder: str
     max_attempts: int = field(default=DEFAULT_MAX_ATTEMPTS, kw_only=True)
     history_buckets: int = field(default=DEFAULT_HISTORY_BUCKETS, kw_only=True)
+    on_corrupt: str = field(default=QUARANTINE, kw_only=True)
     on_facts: Callable[[SparkSession, int], None] | None = field(default=None, kw_only=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch."""
         spark, step = batch.sparkSession, 2 * batch_id
-        decoded = materialize(self.decode(spread_for_decode(batch)))
+        decoded = materialize(apply_corrupt_policy(self.decode(spread_for_decode(batch)), self.on_corrupt))
         changes = self.changes(decoded)
         events = decoded.where(F.col("source_id").isNotNull()).select("source_id", "event_id").distinct()
         for name, rows in (("history", self.state_rows(changes)), ("events", events)):
