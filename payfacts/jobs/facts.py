@@ -7,8 +7,6 @@ micro-batches).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from payfacts.plans import invoice as inv
 from payfacts.plans.invoice import InvoicePipeline
 from payfacts.plans.withdrawal import WITHDRAWAL_FACT_COLUMNS, WithdrawalPipeline
 from payfacts.sources import records as src
-from payfacts.sources.sinks import fact_records, read_records, write_table, write_topics
+from payfacts.sources.sinks import fact_records, read_records, write_table, write_topic
 
 from payfacts.jobs.common import invoice_pipeline, output_folder, run_folder, withdrawal_pipeline
 
@@ -301,8 +299,8 @@ def write_fact_topics(spark: SparkSession, tables_dir: str, folder: str) -> Data
     """Write each fact kind's records to its own folder under ``folder``; returns them as read back."""
     invoice = invoice_pipeline(spark, tables_dir, share_enriched=True)
     frames = all_fact_frames(invoice, withdrawal_pipeline(spark, tables_dir), "partition", "offset")
-    records = [fact_records(facts, kind) for kind, facts in frames.items()]
-    write_topics(reduce(DataFrame.unionByName, records), folder)
+    for kind, facts in frames.items():
+        write_topic(fact_records(facts, kind), f"{folder}/fact_kind={kind}")
     return spark.read.schema("key string, value binary, fact_kind string").parquet(folder)
 
 

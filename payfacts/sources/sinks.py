@@ -35,16 +35,16 @@ def fact_records(facts: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def write_topics(records: DataFrame, path: str) -> None:
-    """Write records with their positions as one folder per fact kind, replacing a previous run.
+def write_topic(records: DataFrame, path: str) -> None:
+    """Write the records of one fact kind, with their positions, as a folder that replaces a previous run's.
 
     Records of one key keep the order of their input, within a file and over the
     files in name order. Ranges are cut by key and position, so a busy key
     spreads over several files.
     """
-    order = ["fact_kind", "key", *POSITION]
+    order = ["key", *POSITION]
     ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.drop(*POSITION).write.mode("overwrite").partitionBy("fact_kind").parquet(path)
+    ordered.select("key", "value").write.mode("overwrite").parquet(path)
 
 
 def read_records(records: DataFrame, fact_columns: Sequence[str]) -> DataFrame:

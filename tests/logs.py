@@ -62,3 +62,14 @@ def refund_created(payment_id, refund_id, amount, currency="RUB"):
 def refund_status(payment_id, refund_id, status):
     change = {"id": refund_id, "payload": {"invoice_payment_refund_status_changed": {"status": {status: {}}}}}
     return {"invoice_payment_change": {"id": payment_id, "payload": {"invoice_payment_refund_change": change}}}
+
+
+def chargeback_created(payment_id, chargeback_id, reason):
+    chargeback = {"id": chargeback_id, "reason": reason}
+    change = {"id": chargeback_id, "payload": {"invoice_payment_chargeback_created": {"chargeback": chargeback}}}
+    return {"invoice_payment_change": {"id": payment_id, "payload": {"invoice_payment_chargeback_change": change}}}
+
+
+def chargeback_status(payment_id, chargeback_id, status):
+    change = {"id": chargeback_id, "payload": {"invoice_payment_chargeback_status_changed": {"status": {status: {}}}}}
+    return {"invoice_payment_change": {"id": payment_id, "payload": {"invoice_payment_chargeback_change": change}}}
