@@ -21,6 +21,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payfacts.functions.failures import invoice_error
 from payfacts.functions.payer import CLIENT_COLUMNS, TOOL_COLUMNS, payer_columns, payment_tool, provider_columns
@@ -40,6 +41,7 @@ from payfacts.operators.changes import (
 )
 from payfacts.operators.lookups import IDENTITY, change_identities, resolve_changes
 from payfacts.operators.state import InvoiceStateChanges, invoice_state_changes
+from payfacts.schemas import INVOICE_PAYLOAD
 from payfacts.session import cut_lineage
 from payfacts.sources.records import (
     QUARANTINE,
@@ -188,10 +190,12 @@ class InvoicePipeline:
     materialize: bool = True
     share_enriched: bool = False
     on_corrupt: str = QUARANTINE
+    payload_schema: StructType = INVOICE_PAYLOAD
 
     @cached_property
     def decoded(self) -> DataFrame:
-        decoded = decode_invoice_log(spread_for_decode(self.records), self.value_decoder).drop("value", "data")
+        records = spread_for_decode(self.records)
+        decoded = decode_invoice_log(records, self.value_decoder, self.payload_schema).drop("value", "data")
         decoded = apply_corrupt_policy(decoded, self.on_corrupt)
         return cut_lineage(decoded) if self.materialize else decoded
 

@@ -15,10 +15,13 @@ Conventions:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     BooleanType,
+    DataType,
     IntegerType,
     LongType,
     StringType,
@@ -133,6 +136,22 @@ INVOICE_CHANGE = _s(
 )
 INVOICE_PAYLOAD = _s(("invoice_changes", ArrayType(INVOICE_CHANGE)), (CORRUPT, S))
 
+
+def with_field(struct: StructType, path: Sequence[str], dtype: DataType) -> StructType:
+    """``struct`` with ``dtype`` at ``path``; what is missing or kept as text on the way becomes a struct."""
+    name, *rest = path
+    if rest:
+        inner = struct[name].dataType if name in struct.names else None
+        dtype = with_field(inner if isinstance(inner, StructType) else StructType(), rest, dtype)
+    return StructType([*(f for f in struct if f.name != name), StructField(name, dtype, True)])
+
+
+def invoice_payload_with(path: Sequence[str], dtype: DataType) -> StructType:
+    """The invoice payload with ``dtype`` declared at ``path`` inside a payment change's payload."""
+    change = with_field(INVOICE_CHANGE, ("invoice_payment_change", "payload", *path), dtype)
+    return with_field(INVOICE_PAYLOAD, ("invoice_changes",), ArrayType(change))
+
+
 WITHDRAWAL_CHANGE_ARMS = ("created", "route", "status_changed", "transfer", "limit_check")
 WITHDRAWAL_STATUS = _s(("pending", UNIT), ("succeeded", UNIT), ("failed", _s(("failure", FAILURE))))
 WITHDRAWAL_CHANGE = _s(

@@ -153,9 +153,11 @@ def decode_payloads(envelopes: DataFrame, schema) -> DataFrame:
     )
 
 
-def decode_invoice_log(records: DataFrame, value_decoder: ValueDecoder = utf8_text) -> DataFrame:
+def decode_invoice_log(
+    records: DataFrame, value_decoder: ValueDecoder = utf8_text, payload_schema=schemas.INVOICE_PAYLOAD
+) -> DataFrame:
     """Envelope plus typed invoice payload for every invoice record."""
-    return decode_payloads(decode_envelopes(records, value_decoder), schemas.INVOICE_PAYLOAD)
+    return decode_payloads(decode_envelopes(records, value_decoder), payload_schema)
 
 
 def decode_withdrawal_log(records: DataFrame, value_decoder: ValueDecoder = utf8_text) -> DataFrame:

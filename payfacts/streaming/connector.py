@@ -92,9 +92,12 @@ class FactStream:
     """What both fact streams share: a ``foreachBatch`` handler whose outputs live under ``folder``.
 
     ``on_facts``, if given, is called with the session and the step after each
-    step's outputs are written, and again when a batch is replayed.
+    step's outputs are written, and again when a batch is replayed. Subclasses
+    name in ``also`` the record columns that facts keep beside their own.
     """
 
+    also = ()
+
     folder: str
     max_attempts: int = field(default=DEFAULT_MAX_ATTEMPTS, kw_only=True)
     history_buckets: int = field(default=DEFAULT_HISTORY_BUCKETS, kw_only=True)
@@ -203,7 +206,7 @@ class InvoiceFactStream(FactStream):
         out = {}
         for kind, names in inv.FACT_COLUMNS.items():
             columns = [F.col("fact_payment_id").alias(c) if c == "payment_id" else F.col(c) for c in names]
-            out[f"{kind}_facts"] = settled.where(F.col("kind") == kind).select(*columns)
+            out[f"{kind}_facts"] = settled.where(F.col("kind") == kind).select(*columns, *self.also)
         return out
 
 
@@ -245,7 +248,7 @@ class WithdrawalFactStream(FactStream):
         return wd.fact_columns(wd.join_dimensions(with_state, self.destinations(), self.wallets()))
 
     def facts(self, settled: DataFrame) -> dict[str, DataFrame]:
-        return {"withdrawal_facts": settled.select(*wd.WITHDRAWAL_FACT_COLUMNS)}
+        return {"withdrawal_facts": settled.select(*wd.WITHDRAWAL_FACT_COLUMNS, *self.also)}
 
 
 def start(stream: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
