@@ -8,7 +8,10 @@ highest quotients (share divided by 1, 3, 5, ...), which gives whole numbers. A
 seeded choice picks which blocks of a source are taken, or taken once more.
 
 Shards hold about ``SHARD_WORDS`` words, so their number grows with the input
-and a source with a third of all rows is spread over all of them.
+and a source with a third of all rows is spread over all of them. A small source
+is spread over fewer, which follow from its own size, and has shorter blocks if
+it would fill less than ``FEWEST_BLOCKS`` in a shard. Rounding to whole blocks
+thus costs a small source no more of its target than a large one.
 
 Defined results for odd input: a null source is a source of its own, last in
 order. A null or empty text has size 0 and nothing is taken from it. Repeated
@@ -29,6 +32,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5  # words in the mix, as a multiple of all words
 MOST_REPEATS = 2
 BLOCK_WORDS = 128
+FEWEST_BLOCKS = 64
 SHARD_WORDS = 1 << 20
 SEED = 7
 
@@ -94,7 +98,7 @@ def block_quotas(cells: DataFrame, block_words: int = BLOCK_WORDS, most_repeats:
         .agg(F.count(F.lit(1)).alias("won"))
     )
     return bounded.join(won, ["shard", "source_no"], "left").select(
-        "shard", "source_no", "blocks", (F.col("sure") + F.coalesce("won", F.lit(0))).alias("quota")
+        *cells.columns, "blocks", (F.col("sure") + F.coalesce("won", F.lit(0))).alias("quota")
     )
 
 
@@ -107,15 +111,19 @@ def mixed(rows: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS, sha
     words = targets.agg(F.sum("source_size")).first()[0] or 0
     shards = max(1, ceil(words / shard_words))
 
+    own_shards = F.least(F.lit(shards), F.greatest(F.lit(1), F.floor(F.col("source_size") / (FEWEST_BLOCKS * block_words))))
+    first_shard = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(shards))
     placed = rows.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).withColumn(
-        "shard", F.pmod("mark", F.lit(shards))
+        "shard", F.pmod(first_shard + F.pmod("mark", own_shards), F.lit(shards))
     )
+    # Cells are apportioned as if all their blocks had full length, so that a shorter block costs no more than it holds.
+    blocks = F.greatest(F.ceil(F.col("cell_words") / block_words), F.least("cell_words", F.lit(FEWEST_BLOCKS)))
     cells = (
-        rows.select("source", "size", F.pmod("mark", F.lit(shards)).alias("shard"))
-        .groupBy("source", "shard")
-        .agg(F.sum("size").alias("cell_size"))
-        .join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-        .select("shard", "source_no", "cell_size", (F.col("target") * F.col("cell_size") / F.col("source_size")).alias("wanted"))
+        placed.groupBy("shard", "source_no", "source_size", "target")
+        .agg(F.sum("size").alias("cell_words"))
+        .withColumn("cell_size", blocks * block_words)
+        .withColumn("wanted", F.try_divide(F.col("target") * F.col("cell_size"), "source_size"))
+        .select("shard", "source_no", "cell_words", "cell_size", "wanted")
     )
 
     def draw(block: Column) -> Column:
@@ -125,6 +133,8 @@ def mixed(rows: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS, sha
     chosen = block_quotas(cells, block_words).select(
         "shard",
         "source_no",
+        "cell_words",
+        "blocks",
         F.floor(F.col("quota") / F.col("blocks")).alias("rounds"),
         F.get(
             F.array_sort(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), draw)),
@@ -133,16 +143,22 @@ def mixed(rows: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS, sha
     )
     in_cell = Window.partitionBy("shard", "source_no").orderBy("mark", "size").rowsBetween(Window.unboundedPreceding, 0)
     begin, end = F.col("cell_end") - F.col("size"), F.col("cell_end")
-    first, last = F.floor(begin / block_words), F.floor((end - 1) / block_words)
+
+    def block_begin(block: Column) -> Column:
+        return F.floor(block * F.col("cell_words") / F.col("blocks"))
+
+    def block_of(word: Column) -> Column:
+        return F.floor(((word + 1) * F.col("blocks") - 1) / F.col("cell_words"))
+
     extra = F.when(
         F.col("last_draw").isNotNull() & (F.col("size") > 0),
         F.aggregate(
-            F.sequence(first, last),
+            F.sequence(block_of(begin), block_of(end - 1)),
             F.lit(0).cast("long"),
             lambda total, block: total
             + F.when(
                 draw(block) <= F.col("last_draw"),
-                F.least(end, (block + 1) * block_words) - F.greatest(begin, block * block_words),
+                F.least(end, block_begin(block + 1)) - F.greatest(begin, block_begin(block)),
             ).otherwise(F.lit(0).cast("long")),
         ),
     ).otherwise(F.lit(0))

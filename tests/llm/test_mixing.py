@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from payfacts.llm import mixing
 
@@ -70,6 +71,27 @@ def test_mix_comes_near_its_targets(spark, data_root):
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
 
 
+def test_small_sources_reach_their_targets_beside_a_large_one(spark):
+    def source(name, docs, fewest, most):
+        size = (fewest + F.pmod(F.xxhash64("id", F.lit(name)), F.lit(most - fewest + 1))).cast("long")
+        columns = F.struct("id").alias("record"), F.lit(name).alias("source"), size.alias("size")
+        return spark.range(docs).select(*columns, F.xxhash64(F.lit(name), "id").alias("mark"))
+
+    rows = source("large", 20_000, 50, 150)
+    for small in (("thousands", 2_000, 50, 150), ("dozens", 40, 10, 50), ("one", 1, 130, 130), ("short", 1, 20, 20)):
+        rows = rows.union(source(*small))
+    mix = mixing.mixed(rows, shard_words=4_000).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(mix) == 5
+    for r in mix:
+        assert r.taken == pytest.approx(r.target, rel=0.02)
+
+
+def test_source_without_words(spark):
+    docs = spark.createDataFrame([(1, "", "a"), (2, "w " * 100, "b")], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in mixing.mixing_report(docs).collect()}
+    assert taken == {1: 0, 2: pytest.approx(150, rel=0.02)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "", "a", 2), (None, "w " * 900, "a", 3), (4, "w " * 900, None, 4), (4, "w " * 900, None, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long")
