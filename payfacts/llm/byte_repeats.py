@@ -1,18 +1,15 @@
-"""Removing byte strings that occur elsewhere, by refining suffix buckets.
-
-Every position of the corpus begins a suffix. Its first bucket is the gram of
-``GRAM`` bytes that begins there; buckets have content-based identifiers, so all
-tasks name equal grams alike. A bucket is refined by the identifiers at later
-offsets: two of a gram's length give the bucket for twice the length, and two of
-those, overlapping, the bucket for ``WINDOW`` bytes. Positions that share that
-last bucket with another one begin a repeated string.
-
-Few positions need that. A window's lowest gram identifier is the same wherever
-the window occurs. Neighbouring windows with the same lowest gram form a run. A
-run that occurs elsewhere as a whole is repeated throughout, and a run whose
-lowest gram occurs nowhere else holds no repeat. Only what is left, the edges of
-repeated passages, is refined window by window. No global order of suffixes is
-kept, since repeats only need the buckets.
+"""Removing byte strings that occur elsewhere, by winnowing and rolling hashes.
+
+Every gram of ``GRAM`` bytes has a rolling hash as its identifier, so all tasks
+name equal grams alike. A window's lowest gram identifier is the same wherever
+the window occurs. Neighbouring windows with the same lowest gram form a run,
+and a rolling hash names the whole run. A run that occurs elsewhere as a whole is
+repeated throughout, and a run whose lowest gram occurs nowhere else holds no
+repeat.
+
+What is left, mostly the edges of repeated passages, is looked at window by
+window. Four grams cover the ``WINDOW`` bytes, and a hash of their identifiers
+names the window. Windows that share their name with another one are repeated.
 
 Defined results for odd input: a null text counts as empty. Texts shorter than a
 window stay whole. Repeated rows are repeats of each other. Ids may be null and
