@@ -13,7 +13,8 @@ that table's mask: no pair within the radius is missed.
 Candidates are checked without forming pairs. Two values are at most two bits
 apart exactly if some value is at most one bit from both. Each candidate names
 its 65 such values, and candidates that name the same one are linked; no more
-than 65 fingerprints can name a value, however many documents are alike.
+than 65 fingerprints can name a value, however many documents are alike. This
+holds for a radius of 2 only, so any other is refused.
 
 Defined results for odd input: a document without words has fingerprint zero and
 is linked like any other; so is a null text. A null id takes part, but a group is
@@ -86,12 +87,13 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col).mapInArrow(hash_batches, schema)
 
 
-def fingerprint_links(prints: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct values of ``fingerprint`` at most ``RADIUS`` bits apart."""
+def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Links ``(a, b)`` that connect all distinct values of ``fingerprint`` at most ``radius`` bits apart."""
+    if radius != 2:
+        raise ValueError(f"links are found for a radius of 2 bits only, not {radius}")
     value = F.col("fingerprint")
-    tables = F.array(
-        *[F.struct(F.lit(i).alias("no"), value.bitwiseAND(F.lit(m)).alias("rest")) for i, m in enumerate(covering_masks())]
-    )
+    masks = enumerate(covering_masks(radius))
+    tables = F.array(*[F.struct(F.lit(i).alias("no"), value.bitwiseAND(F.lit(m)).alias("rest")) for i, m in masks])
     entries = prints.select("fingerprint", F.explode(tables).alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     candidates = entries.join(shared, "bucket", "left_semi").select("fingerprint").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+import pytest
 import xxhash
 
 from payfacts.llm import simhash_dedup as simhash
@@ -59,6 +60,12 @@ def test_links_of_close_fingerprints(spark):
     assert any(base ^ (1 << 62) ^ 3 in x for x in linked)
 
 
+@pytest.mark.parametrize("radius", [1, 3])
+def test_other_radius_is_refused(spark, radius):
+    with pytest.raises(ValueError, match="radius"):
+        simhash.fingerprint_links(spark.createDataFrame([(0,), (7,)], "fingerprint long"), radius)
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b c d", 1), (4, "a b c d", 2), (4, "a b c d", 2), (None, "else entirely", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, first long")
