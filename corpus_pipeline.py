@@ -40,8 +40,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, as little-endian unsigned 32-bit integers."""
-    return encode(docs, rank_lines()).select("doc_id", "n_tokens", "ids")
+    """Token ids of each document and their byte offsets, from which ``byte_bpe.decode`` gives the text again."""
+    return encode(docs, rank_lines())
 
 
 STAGES = [
