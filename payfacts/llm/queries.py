@@ -10,10 +10,13 @@ from payfacts.llm.byte_bpe import round_trip_digests
 from payfacts.llm.byte_repeats import byte_repeat_report
 from payfacts.llm.exact_dedup import exact_copy_groups
 from payfacts.llm.license_scan import license_report
+from payfacts.llm.main_text import main_text_report
 from payfacts.llm.mixing import mixing_report
+from payfacts.llm.phrases import collocations
 from payfacts.llm.quality_rules import quality_report
 from payfacts.llm.simhash_dedup import near_duplicate_report
 from payfacts.llm.toxicity import toxicity_report
+from payfacts.llm.whitening import whiten
 from payfacts.llm.word_repeats import word_repeat_report
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -72,3 +75,18 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document without runs of words that occur elsewhere."""
     return word_repeat_report(documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most fixed phrases of each language."""
+    return collocations(documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text_report(spark.read.parquet(f"{tables_dir}/pages.parquet"))
