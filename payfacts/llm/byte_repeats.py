@@ -36,7 +36,7 @@ GRAM = 64
 
 
 def _byte_values() -> np.ndarray:
-    return repeats.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(repeats.BASE))
+    return repeats.mix(np.arange(1, 257, dtype=np.uint64))
 
 
 class Runs:

@@ -7,8 +7,9 @@ Within a chunk every key is asked once, so a passage that a third of all
 documents share reaches its task once for each chunk and not for each document.
 
 The number of ranges grows with the corpus, so that each fits in memory. Equal
-numbers are taken as equal texts; with 64 bits, chance agreement is far below
-one pair for billions of keys.
+numbers are taken as equal texts. They are residues of polynomials modulo the
+prime 2^61 - 1, which regular texts do not bring to agree as they would modulo a
+power of two; chance agreement is far below one pair for billions of keys.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ CHUNK_BYTES = 2 << 20  # text in a chunk; a longer document has a chunk to itsel
 RANGE_BYTES = 16 << 20  # text of the corpus for each range of keys; a task needs some ten times as much memory
 REPEATED, HAS_SIBLINGS = 1, 2  # bits of an answer
 
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2**64)
+PRIME = 2**61 - 1
+BLOCK = 1 << 15
+BASE = 0x1E3779B97F4A7C15
+INVERSE = pow(BASE, -1, PRIME)
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime."""
+    x = (x & np.uint64(PRIME)) + (x >> np.uint64(61))
+    return x - np.uint64(PRIME) * (x >= np.uint64(PRIME))
+
+
+def _shifted(x: np.ndarray) -> np.ndarray:
+    """``x`` times 2^32, close to its residue: below 2^61 + 2^35."""
+    return (x >> np.uint64(29)) + ((x & np.uint64(2**29 - 1)) << np.uint64(32))
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a * b`` modulo the prime, for residues; in blocks, to keep what comes in between small."""
+    half, low = np.uint64(32), np.uint64(2**32 - 1)
+    out, b = np.empty(len(a), np.uint64), np.broadcast_to(b, len(a))
+    for at in range(0, len(a), BLOCK):
+        x, y = a[at : at + BLOCK], b[at : at + BLOCK]
+        x_high, y_high, x, y = x >> half, y >> half, x & low, y & low
+        ends = x * y
+        total = ((x_high * y_high) << np.uint64(3)) + _shifted(x_high * y + x * y_high)
+        out[at : at + BLOCK] = _reduced(total + (ends & np.uint64(PRIME)) + (ends >> np.uint64(61)))
+    return out
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n, base, np.uint64), dtype=np.uint64)])
+    powers = np.ones(1, np.uint64)
+    while len(powers) <= n:
+        powers = np.concatenate([powers, _product(powers, np.uint64(pow(base, len(powers), PRIME)))])
+    return powers
 
 
 class RollingNames:
@@ -63,18 +93,26 @@ class RollingNames:
 
     def __init__(self, values: np.ndarray):
         size = 1 << max(12, len(values).bit_length())
+        terms = _product(_reduced(values), _powers(BASE, size)[: len(values)])
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(BASE, size)[: len(values)], out=self.sums[1:])
+        # Two sums of halves, as residues themselves would soon pass 64 bits.
+        high = np.cumsum(terms >> np.uint64(32), dtype=np.uint64)
+        low = np.cumsum(terms & np.uint64(2**32 - 1), dtype=np.uint64)
+        self.sums[1:] = _reduced(_shifted(_reduced(high)) + _reduced(low))
         self.inverse = _powers(INVERSE, size)
 
+    def _moved(self, begins: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """The sum of a stretch as if the sequence began with it."""
+        return _product(_reduced(self.sums[ends] + np.uint64(PRIME) - self.sums[begins]), self.inverse[begins])
+
     def all_of(self, length: int) -> np.ndarray:
         """Names of the stretches of ``length`` that begin at each position."""
         n = max(0, len(self.sums) - length)
-        return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
+        return mix(self._moved(slice(n), slice(length, length + n)))
 
     def between(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Names of single stretches."""
-        return mix((self.sums[ends] - self.sums[begins]) * self.inverse[begins] + (ends - begins).astype(np.uint64))
+        return mix(self._moved(begins, ends) + (ends - begins).astype(np.uint64))
 
 
 def number_pairs(keys: Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

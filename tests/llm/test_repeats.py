@@ -81,3 +81,28 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
         assert sorted(r.n_removed for r in report(docs).collect())[0] == 0
         assert report(docs).count() == 3
         assert report(docs.limit(0)).count() == 0
+
+
+def alternating(n, one="a", other="b"):
+    """Letters whose pattern hashes modulo a power of two cannot tell from its complement."""
+    return "".join((other if i.bit_count() % 2 else one) for i in range(n))
+
+
+def test_names_are_exact_residues():
+    rng = random.Random(5)
+    values = np.array([0, 1, 2**64 - 1, *(rng.getrandbits(64) for _ in range(200))], np.uint64)
+    names = repeats.RollingNames(values)
+    for begin, end in ((0, 3), (1, 203), (50, 51), (7, 7)):
+        terms = (int(v) * pow(repeats.BASE, i, repeats.PRIME) for i, v in enumerate(values[begin:end]))
+        expected = repeats.mix(np.array([sum(terms) % repeats.PRIME + end - begin], np.uint64))
+        assert names.between(np.array([begin]), np.array([end])) == expected
+
+
+def test_regular_texts_are_no_repeats_of_each_other(spark):
+    first, second = alternating(1024), alternating(1024, "b", "a")
+    words = [f"{word} " + " ".join(f"w{i}" for i in range(34)) for word in (first, second)]
+    assert [r.n_removed for r in word_repeats.word_repeat_report(_docs(spark, words)).collect()] == [0, 0]
+    texts = [f"{i}{word}" for i, word in enumerate((first * 2, second * 2))]
+    masks = _cover([t.encode() for t in texts], 200)
+    found = byte_repeats.byte_repeat_report(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == [int(m.sum()) for m in masks]
