@@ -100,19 +100,27 @@ def accept(changes: DataFrame, kind: str, statuses: Iterable[str]) -> DataFrame:
     return changes.where((F.col("kind") == kind) & F.col("status").isin(list(statuses)))
 
 
-def accepted_invoice_changes(
-    changes: DataFrame,
+def is_accepted(
     payment_statuses: Iterable[str] = PAYMENT_FACT_STATUSES,
     refund_statuses: Iterable[str] = REFUND_FACT_STATUSES,
     chargeback_statuses: Iterable[str] = CHARGEBACK_FACT_STATUSES,
-) -> DataFrame:
-    """All accepted payment, refund and chargeback changes in one frame."""
-    cond = (
+) -> Column:
+    """Whether an exploded invoice change sets a status that makes a fact."""
+    return (
         ((F.col("kind") == PAYMENT) & F.col("status").isin(list(payment_statuses)))
         | ((F.col("kind") == REFUND) & F.col("status").isin(list(refund_statuses)))
         | ((F.col("kind") == CHARGEBACK) & F.col("status").isin(list(chargeback_statuses)))
     )
-    return changes.where(cond)
+
+
+def accepted_invoice_changes(
+    changes: DataFrame,
+    payment_statuses: Iterable[str] = PAYMENT_FACT_STATUSES,
+    refund_statuses: Iterable[str] = REFUND_FACT_STATUSES,
+    chargeback_statuses: Iterable[str] = CHARGEBACK_FACT_STATUSES,
+) -> DataFrame:
+    """All accepted payment, refund and chargeback changes in one frame."""
+    return changes.where(is_accepted(payment_statuses, refund_statuses, chargeback_statuses))
 
 
 def withdrawal_changes(decoded: DataFrame) -> DataFrame:
