@@ -7,6 +7,7 @@ to come is held for one delivery and then settled with the state there is.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +25,23 @@ FACT_COLUMNS = (
 )
 
 
+LOADED = (
+    "fact_kind string, key string, source_id string, event_id bigint, change_idx int, id string, event_time string, "
+    "status string, amount bigint, currency string, provider_id string, terminal_id string, delivered_month date, "
+    "loaded_month date"
+)
+
+
 def delivered_month() -> Column:
     return F.trunc("timestamp", "month")
 
 
+def delivered_in(month: dt.date) -> Column:
+    """Whether a record belongs to a month's delivery; bounds on the time itself, so the scan can skip the rest."""
+    following = (month.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return (F.col("timestamp") >= F.lit(month).cast("timestamp")) & (F.col("timestamp") < F.lit(following).cast("timestamp"))
+
+
 class _Delivered(FactStream):
     """Holds changes only for earlier events, and notes the month of each fact's record."""
 
@@ -58,7 +72,7 @@ def load_months(spark: SparkSession, tables_dir: str, folder: str) -> list:
     )
     for records, loader in zip(logs, loaders, strict=True):
         for number, month in enumerate(months):
-            loader.process(records.where(delivered_month() == F.lit(month)), number)
+            loader.process(records.where(delivered_in(month)), number)
         loader.flush_pending(spark)
     return months
 
@@ -68,6 +82,8 @@ def monthly_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_recommended_conf(spark)
     folder = run_folder(spark, "monthly-load")
     months = load_months(spark, tables_dir, folder)
+    if not months:
+        return spark.createDataFrame([], LOADED)
     loaded = F.element_at(F.array(*[F.lit(m) for m in months]), (F.floor(F.col("step") / 2) + 1).cast("int"))
     kinds = []
     for kind in ("payment", "refund", "chargeback", "withdrawal"):

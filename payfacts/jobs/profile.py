@@ -22,10 +22,13 @@ class Fields(tuple):
 
 
 def paths_in(text: str) -> Iterator[tuple[str, str]]:
-    """Path and JSON type of every value inside the object that ``text`` holds; nothing if it holds none."""
+    """Path and JSON type of every value inside the object that ``text`` holds; nothing if it holds none.
+
+    A text nested thousands of levels deep, which no event is, gives nothing either.
+    """
     try:
         found = json.loads(text, object_pairs_hook=Fields)
-    except ValueError:
+    except (ValueError, RecursionError):
         return
     if not isinstance(found, Fields):
         return

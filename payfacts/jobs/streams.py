@@ -278,13 +278,22 @@ def _status_merge(facts: str, table: str, key: str, position: list[str], carried
     return merge
 
 
+def _status_table(spark: SparkSession, folder: str, carried: list[str]) -> DataFrame:
+    """The merged statuses; an empty table if the log gave no fact."""
+    table = agg.current_table(spark, folder)
+    if table is None:
+        types = [f"{c} {'bigint' if c in ('event_id', 'amount') else 'string'}" for c in ("id", *carried)]
+        return spark.createDataFrame([], ", ".join([*types, "facts bigint"]))
+    return table.select("id", *[f"latest.{c}" for c in carried], "facts")
+
+
 def payment_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status of every payment, merged as the payment stream writes facts; newer facts win."""
     folder = run_folder(spark, "payment-status")
     carried = ["source_id", "status", "event_id", "event_time", "amount", "currency"]
     merge = _status_merge(f"{folder}/stream/payment_facts", f"{folder}/status", "id", ["event_id", "change_idx"], carried)
     run_invoice_stream(spark, tables_dir, f"{folder}/stream", table="invoice_records.parquet", on_facts=merge)
-    return agg.current_table(spark, f"{folder}/status").select("id", *[f"latest.{c}" for c in carried], "facts")
+    return _status_table(spark, f"{folder}/status", carried)
 
 
 def withdrawal_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +305,7 @@ def withdrawal_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_withdrawal_stream(
         spark, tables_dir, f"{folder}/stream", dests, wals, table="withdrawal_records.parquet", on_facts=merge
     )
-    return agg.current_table(spark, f"{folder}/status").select("id", *[f"latest.{c}" for c in carried], "facts")
+    return _status_table(spark, f"{folder}/status", carried)
 
 
 def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, keys: list[str]) -> DataFrame:
@@ -344,24 +353,41 @@ def card_burst_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bursts.where(F.col("attempts") >= agg.BURST_MIN_ATTEMPTS)
 
 
+class _RefreshedWithdrawals(WithdrawalFactStream):
+    """Sees destinations and wallets as their owner has them when a batch arrives."""
+
+    now = None
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.now = batch.agg(F.max("timestamp")).first()[0]
+        super().process(batch, batch_id)
+
+    def in_force(self, versions: DataFrame, key: str) -> DataFrame:
+        """The current table: the last version of each row that has taken effect."""
+        rest = [c for c in versions.columns if c != key]
+        known = versions.where(F.col("valid_from") <= F.lit(self.now))
+        return known.groupBy(key).agg(F.max_by(F.struct(*rest), "valid_from").alias("row")).select(key, "row.*")
+
+
 def dimension_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Withdrawal stream whose destination and wallet tables are re-read for every batch.
+    """Withdrawal facts of a stream whose destinations and wallets are replaced while it runs.
 
-    The log is streamed one broker partition per batch; the dimensions are
-    loaded from their folders inside each batch, so a replaced destination or
-    wallet is seen from the next batch on, without restarting the stream.
-    Returns the withdrawal facts with the batch that produced them.
+    The log is streamed month by month. Both dimensions are read again for every
+    batch, and by then hold the rows that had taken effect, so each replacement is
+    seen from the next batch on, without restarting the stream. Returns the facts
+    with the batch that produced them.
     """
-    from payfacts.streaming.landing import land_by_partition
-
     folder = run_folder(spark, "dimension-refresh")
-    land_by_partition(src.withdrawal_records(spark, tables_dir), f"{folder}/log")
-    handler = WithdrawalFactStream(
+    records = src.withdrawal_records(spark, tables_dir)
+    month = F.trunc("timestamp", "month").alias("month")
+    for row in records.select(month).distinct().orderBy("month").collect():
+        records.where(month == F.lit(row["month"])).write.parquet(f"{folder}/log/{row['month']}")
+    handler = _RefreshedWithdrawals(
         f"{folder}/out",
-        lambda: src.destinations(spark, tables_dir),
-        lambda: src.wallets(spark, tables_dir),
+        lambda: handler.in_force(src.destination_versions(spark, tables_dir), "destination_id"),
+        lambda: handler.in_force(src.wallet_versions(spark, tables_dir), "wallet_id"),
     )
-    query = start(read_record_stream(spark, f"{folder}/log", max_files=1), handler, f"{folder}/out/_checkpoint", "withdrawal_facts")
+    query = start(read_record_stream(spark, f"{folder}/log/*", max_files=1), handler, f"{folder}/out/_checkpoint", "withdrawal_facts")
     query.awaitTermination()
     handler.flush_pending(spark)
     facts = spark.read.parquet(f"{folder}/out/withdrawal_facts")

@@ -7,6 +7,7 @@ same stage as the scan and decode, with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ CHARGEBACK_CHANGE = f"{PAYLOAD}.invoice_payment_chargeback_change"
 PAYMENT_STATUS = f"{PAYLOAD}.invoice_payment_status_changed"
 REFUND_STATUS = f"{REFUND_CHANGE}.payload.invoice_payment_refund_status_changed"
 CHARGEBACK_STATUS = f"{CHARGEBACK_CHANGE}.payload.invoice_payment_chargeback_status_changed"
+REFUND_ARMS = ("invoice_payment_refund_created", "invoice_payment_refund_status_changed")
+CHARGEBACK_ARMS = ("invoice_payment_chargeback_created", "invoice_payment_chargeback_status_changed")
+UNDECLARED = "array<struct<change_arm: string, payment_arm: string, sub_arm: string, status: string>>"
 
 
 def path_set(path: str) -> Column:
@@ -40,6 +44,53 @@ def path_set(path: str) -> Column:
     return F.col(path).isNotNull()
 
 
+def _arms_in(change: Column, path: str) -> Column:
+    """The first name in the object at ``path`` whose value is set, declared or not."""
+    arms = F.try_variant_get(change, path, "map<string, variant>")
+    return F.get(F.map_keys(F.map_filter(arms, lambda _, value: ~F.is_variant_null(value))), 0)
+
+
+def undeclared_arms(data: Column, changes: Column) -> Column:
+    """Names of what each change of a payload holds, read from its text; null if all arms are declared.
+
+    Only payloads with an arm or status outside the declared schema are parsed
+    again, as open values.
+    """
+
+    def unnamed(change: Column) -> Column:
+        own = change["invoice_payment_change"]["payload"]
+        refund = own["invoice_payment_refund_change"]["payload"]
+        chargeback = own["invoice_payment_chargeback_change"]["payload"]
+        unions = (
+            (change, schemas.INVOICE_CHANGE_ARMS),
+            (own, schemas.PAYMENT_PAYLOAD_ARMS),
+            (refund, REFUND_ARMS),
+            (chargeback, CHARGEBACK_ARMS),
+            (own["invoice_payment_status_changed"]["status"], schemas.PAYMENT_STATUS_ARMS),
+            (refund["invoice_payment_refund_status_changed"]["status"], schemas.REFUND_STATUS_ARMS),
+            (chargeback["invoice_payment_chargeback_status_changed"]["status"], schemas.CHARGEBACK_STATUS_ARMS),
+        )
+        return reduce(Column.__or__, [union.isNotNull() & union_tag(union, arms).isNull() for union, arms in unions])
+
+    def names(change: Column) -> Column:
+        own = "$.invoice_payment_change.payload"
+        refund, chargeback = (f"{own}.invoice_payment_{kind}_change.payload" for kind in (REFUND, CHARGEBACK))
+        statuses = (
+            f"{own}.invoice_payment_status_changed.status",
+            f"{refund}.invoice_payment_refund_status_changed.status",
+            f"{chargeback}.invoice_payment_chargeback_status_changed.status",
+        )
+        return F.struct(
+            _arms_in(change, "$").alias("change_arm"),
+            _arms_in(change, own).alias("payment_arm"),
+            F.coalesce(_arms_in(change, refund), _arms_in(change, chargeback)).alias("sub_arm"),
+            F.coalesce(*[_arms_in(change, path) for path in statuses]).alias("status"),
+        )
+
+    found = F.try_variant_get(F.try_parse_json(data), "$.invoice_changes", "array<variant>")
+    return F.when(F.exists(changes, unnamed), F.transform(found, names).cast(UNDECLARED))
+
+
 def explode_invoice_changes(decoded: DataFrame) -> DataFrame:
     """One row per invoice change, in list order, with its envelope.
 
@@ -47,14 +98,19 @@ def explode_invoice_changes(decoded: DataFrame) -> DataFrame:
     Adds the identifying arms: ``change_arm``, ``payment_id``, ``payment_arm``,
     ``sub_id``, ``sub_arm`` and ``status``, plus the routing ``kind``.
     """
+    undeclared = F.lit(None).cast(UNDECLARED)  # without the payload's text, only declared arms have names
+    if "data" in decoded.columns:
+        undeclared = undeclared_arms(F.col("data"), F.col("payload.invoice_changes"))
     exploded = decoded.where(F.col("payload.invoice_changes").isNotNull()).select(
         *RECORD_COLUMNS,
         "timestamp",
         "source_id",
         "event_id",
         "created_at",
+        undeclared.alias("undeclared"),
         F.posexplode("payload.invoice_changes").alias("change_idx", "change"),
     )
+    undeclared = F.get("undeclared", F.col("change_idx"))
     pc = F.col(PC)
     payload = F.col(PAYLOAD)
     refund = F.col(REFUND_CHANGE)
@@ -63,6 +119,7 @@ def explode_invoice_changes(decoded: DataFrame) -> DataFrame:
         union_tag(F.col(f"{PAYMENT_STATUS}.status"), schemas.PAYMENT_STATUS_ARMS),
         union_tag(F.col(f"{REFUND_STATUS}.status"), schemas.REFUND_STATUS_ARMS),
         union_tag(F.col(f"{CHARGEBACK_STATUS}.status"), schemas.CHARGEBACK_STATUS_ARMS),
+        undeclared["status"],
     )
     kind = (
         F.when(path_set(PAYMENT_STATUS), F.lit(PAYMENT))
@@ -71,19 +128,18 @@ def explode_invoice_changes(decoded: DataFrame) -> DataFrame:
     )
     return exploded.select(
         "*",
-        union_tag(F.col("change"), schemas.INVOICE_CHANGE_ARMS).alias("change_arm"),
+        F.coalesce(union_tag(F.col("change"), schemas.INVOICE_CHANGE_ARMS), undeclared["change_arm"]).alias("change_arm"),
         pc["id"].alias("payment_id"),
-        union_tag(payload, schemas.PAYMENT_PAYLOAD_ARMS).alias("payment_arm"),
+        F.coalesce(union_tag(payload, schemas.PAYMENT_PAYLOAD_ARMS), undeclared["payment_arm"]).alias("payment_arm"),
         F.coalesce(refund["id"], chargeback["id"]).alias("sub_id"),
         F.coalesce(
-            union_tag(refund["payload"], ("invoice_payment_refund_created", "invoice_payment_refund_status_changed")),
-            union_tag(
-                chargeback["payload"], ("invoice_payment_chargeback_created", "invoice_payment_chargeback_status_changed")
-            ),
+            union_tag(refund["payload"], REFUND_ARMS),
+            union_tag(chargeback["payload"], CHARGEBACK_ARMS),
+            undeclared["sub_arm"],
         ).alias("sub_arm"),
         status.alias("status"),
         kind.alias("kind"),
-    )
+    ).drop("undeclared")
 
 
 def routed_changes(changes: DataFrame) -> DataFrame:

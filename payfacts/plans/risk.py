@@ -65,14 +65,14 @@ def training_frame(payment_facts: DataFrame, chargeback_facts: DataFrame) -> Dat
     )
     fraud = (
         chargeback_facts.where((F.col("status") == "accepted") & (F.col("category") == "fraud"))
-        .select(F.col("payment_id").alias("id"))
-        .distinct()
-        .withColumn("label", F.lit(1.0))
+        .groupBy(F.col("payment_id").alias("id"))
+        .agg(F.lit(1.0).alias("label"), F.min(event_ts(F.col("event_time"))).alias("fraud_at"))
     )
     return captured.join(fraud, "id", "left").select(
         "id",
         F.col("event_ts").alias("captured_at"),
         F.coalesce("label", F.lit(0.0)).alias("label"),
+        "fraud_at",
         *[F.coalesce(F.col(c), F.lit("none")).alias(c) for c in CATEGORICAL],
         F.log1p(F.greatest(F.col("amount"), F.lit(0))).alias("log_amount"),
         F.col("mobile").cast("double").alias("mobile_f"),
@@ -84,11 +84,16 @@ def training_frame(payment_facts: DataFrame, chargeback_facts: DataFrame) -> Dat
 
 
 def fit_and_score(frame: DataFrame, train_fraction: float = 0.8) -> DataFrame:
-    """Train on the earlier payments, score all; returns id, captured_at, split, label, score."""
+    """Train on the earlier payments, score all; returns id, captured_at, split, label, score.
+
+    Training knows only the chargebacks that had come when its last payment was
+    captured, as it would on that day. ``label`` tells how each payment ended.
+    """
     cut = frame.agg(F.percentile_approx(F.unix_micros("captured_at"), train_fraction, 10_000)).first()[0]
     split = F.when(F.unix_micros("captured_at") <= F.lit(cut), F.lit("train")).otherwise(F.lit("score"))
     data = frame.withColumn("split", split)
-    train = data.where(F.col("split") == "train")
+    known = F.coalesce(F.unix_micros("fraud_at") <= F.lit(cut), F.lit(False))
+    train = data.where(F.col("split") == "train").withColumn("label", known.cast("double"))
     positives = train.agg(F.avg("label")).first()[0] or 0.0
     # Balance the classes so the rare fraud label is not ignored.
     weight = F.when(F.col("label") == 1.0, F.lit(0.5 / max(positives, 1e-6))).otherwise(

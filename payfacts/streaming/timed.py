@@ -146,6 +146,8 @@ def _parent(entity: Entity, change: dict) -> str | None:
     """The payment a change belongs to: for refunds and chargebacks, the first started one that holds the id."""
     if change["kind"] == PAYMENT:
         return change["payment_id"]
+    if change["sub_id"] is None:
+        return None
     holders = entity.versions(change["kind"], change["sub_id"])
     started = []
     for payment_id in {v.payment_id for v in holders if v.event_id <= change["event_id"]} - {None}:
@@ -161,8 +163,8 @@ def resolve_invoice_change(entity: Entity, change: dict) -> tuple[dict[str, str
     found["invoice"] = entity.latest(entity.versions("invoice"), "invoice", event_id)
     parent = _parent(entity, change)
     for slot in ("payment", "route"):
-        found[slot] = entity.latest(entity.versions(slot, parent), slot, event_id)
-    if change["kind"] != PAYMENT:
+        found[slot] = None if parent is None else entity.latest(entity.versions(slot, parent), slot, event_id)
+    if change["kind"] != PAYMENT and parent is not None:
         own = [v for v in entity.versions(change["kind"], change["sub_id"]) if v.payment_id == parent]
         found["sub_created"] = entity.latest(own, change["kind"], event_id)
     texts = {name: version and version.body for name, version in found.items()}
@@ -350,16 +352,17 @@ class TimedFactStream:
         columns = [c for c in unreadable.columns if c in rejects.columns]
         rejects = rejects.unionByName(unreadable.select(*columns), allowMissingColumns=True)
         steps.write_step(rejects, f"{self.folder}/rejects", batch_id)
-        also = [c for c in ("topic", "partition", "offset", "attempts")]
+        also = ["topic", "partition", "offset", "attempts"]
         for name, facts in self.facts(results.where(F.col("reject_reason").isNull()), also).items():
             steps.write_step(facts, f"{self.folder}/{name}", batch_id)
 
     def state_type(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
 
-    def output(self, spark: SparkSession, name: str) -> DataFrame:
-        """All rows written to one output so far."""
-        return steps.read_steps(spark, f"{self.folder}/{name}").drop("step")
+    def output(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """All rows written to one output so far; None before the first batch."""
+        rows = steps.read_steps(spark, f"{self.folder}/{name}")
+        return None if rows is None else rows.drop("step")
 
 
 @dataclass
@@ -450,4 +453,4 @@ class TimedWithdrawalStream(TimedFactStream):
         return wd.fact_columns(wd.join_dimensions(changes, self.destinations(), self.wallets()))
 
     def facts(self, results: DataFrame, also: list[str]) -> dict[str, DataFrame]:
-        return {"withdrawal_facts": results.select(*wd.WITHDRAWAL_FACT_COLUMNS, "topic", "partition", "offset", "attempts")}
+        return {"withdrawal_facts": results.select(*wd.WITHDRAWAL_FACT_COLUMNS, *also)}
