@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from payfacts.jobs import decode
 from payfacts.plans.invoice import InvoicePipeline
 from payfacts.sources.records import decode_invoice_log
 
@@ -43,3 +45,15 @@ def test_pipeline_keeps_every_record_accounted_for(spark):
     p = InvoicePipeline(records_frame(spark, rows))
     assert p.record_rejects().count() == 1
     assert p.decoded.where(F.col("record_reason").isNull()).count() == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        decode.failure_code_paths,
+    ],
+)
+def test_no_filter_parses_records_again(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
