@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from payfacts.jobs import decode
+from payfacts.jobs import decode, quality
 from payfacts.plans.invoice import InvoicePipeline
 from payfacts.sources.records import decode_invoice_log
 
@@ -51,6 +51,7 @@ def test_pipeline_keeps_every_record_accounted_for(spark):
     "job",
     [
         decode.failure_code_paths,
+        quality.stuck_payments,
     ],
 )
 def test_no_filter_parses_records_again(spark, small_dir, job):
