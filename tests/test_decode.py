@@ -52,6 +52,7 @@ def test_pipeline_keeps_every_record_accounted_for(spark):
     [
         decode.failure_code_paths,
         quality.stuck_payments,
+        decode.invoice_merchants,
     ],
 )
 def test_no_filter_parses_records_again(spark, small_dir, job):
