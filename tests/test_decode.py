@@ -54,6 +54,7 @@ def test_pipeline_keeps_every_record_accounted_for(spark):
         quality.stuck_payments,
         decode.invoice_merchants,
         decode.accepted_refund_changes,
+        decode.refund_errors,
     ],
 )
 def test_no_filter_parses_records_again(spark, small_dir, job):
