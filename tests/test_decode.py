@@ -56,6 +56,7 @@ def test_pipeline_keeps_every_record_accounted_for(spark):
         decode.accepted_refund_changes,
         decode.refund_errors,
         decode.payer_details,
+        decode.change_routing,
     ],
 )
 def test_no_filter_parses_records_again(spark, small_dir, job):
