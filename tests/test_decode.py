@@ -57,6 +57,7 @@ def test_pipeline_keeps_every_record_accounted_for(spark):
         decode.refund_errors,
         decode.payer_details,
         decode.change_routing,
+        decode.invoice_changes,
     ],
 )
 def test_no_filter_parses_records_again(spark, small_dir, job):
