@@ -58,6 +58,7 @@ def test_pipeline_keeps_every_record_accounted_for(spark):
         decode.payer_details,
         decode.change_routing,
         decode.invoice_changes,
+        decode.accepted_chargeback_changes,
     ],
 )
 def test_no_filter_parses_records_again(spark, small_dir, job):
