@@ -52,3 +52,12 @@ def test_repeated_delivery_keeps_both_rows(spark):
         ("inv-1", 2, [payment_status("1", "captured")]),
     ]
     assert _pipeline(spark, events).payment_facts().count() == 2
+
+
+def test_state_lookups_do_not_explode_the_log_again(spark):
+    # Made-up log: one captured payment.
+    changes = [created("i"), payment_started("p"), payment_status("p", "captured")]
+    resolved = InvoicePipeline(records_frame(spark, [record(envelope("i", 1, changes), 0)])).resolved
+    assert [(r.parent_id, r.payment.cost.amount) for r in resolved.collect()] == [("p", 1000)]
+    plan = resolved._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode") == 1  # for the accepted changes themselves
