@@ -13,7 +13,9 @@ from payfacts.jobs import live
 from payfacts.operators.changes import accepted_invoice_changes, explode_invoice_changes
 from payfacts.sources import records as src
 from payfacts.streaming.connector import read_record_stream
-from payfacts.streaming.timed import RetryPolicy, TimedInvoiceStream, read_ticks, write_tick
+from payfacts.streaming.timed import (
+    SHORT_HISTORY, Entity, RetryPolicy, TimedInvoiceStream, TimedWithdrawalStream, Version, read_ticks, write_tick
+)
 
 from tests.logs import (
     T0, created, envelope, payment_started, payment_status, record, records_frame
@@ -118,6 +120,65 @@ def test_waiting_changes_survive_restarts_and_end_without_new_records(replay):
     assert replay([record(envelope("i", 2, [payment_started("never")]), 19)], time=60) == (facts, rejects)
 
 
+@pytest.mark.parametrize("table", ["invoice_records", "withdrawal_records"])
+def test_a_stream_decodes_its_log_once(spark, small_dir, table):
+    stream = TimedInvoiceStream("unused")
+    if table == "withdrawal_records":
+        stream = TimedWithdrawalStream(
+            "unused", destinations=lambda: src.destinations(spark, small_dir), wallets=lambda: src.wallets(spark, small_dir)
+        )
+    rows, _, _ = stream.keyed_rows(getattr(src, table)(spark, small_dir))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "from_json" in line]) == 2  # the envelope and its payload
+
+
+class Store:
+    """Stands in for an entity's entries in the state store and counts the calls."""
+
+    def __init__(self):
+        self.values, self.calls = {}, 0
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.values.get(key)
+
+    def containsKey(self, key):
+        self.calls += 1
+        return key in self.values
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.values[key] = value
+
+    def get(self):
+        return self.getValue(None)
+
+    def update(self, value):
+        self.updateValue(None, value)
+
+
+def test_a_short_history_is_one_entry_and_a_long_one_is_read_in_parts():
+    own, parts = Store(), Store()
+
+    def add(event_ids):
+        entity = Entity(own, parts, {})
+        for event_id in event_ids:
+            entity.add(Version(event_id, 0, "p", True, f'"{event_id}"'), "payment", f"p{event_id % 3}")
+        entity.save()
+
+    def found(event_id):
+        entity = Entity(own, parts, {})
+        return [v.event_id for v in entity.versions("payment", f"p{event_id % 3}")]
+
+    add(range(6))
+    assert (own.calls, parts.calls) == (2, 0)
+    assert found(4) == [1, 4]
+    add(range(6, SHORT_HISTORY + 6))
+    add([SHORT_HISTORY + 6])
+    assert sorted(found(0) + found(1) + found(2)) == list(range(SHORT_HISTORY + 7))
+    assert len(parts.values) == 3 and len(own.values[None][0]) < 20
+
+
 def test_repairs_bring_live_facts_to_the_complete_ones(spark):
     columns = ("id", "amount")
     shape = "topic string, partition int, offset bigint, change_idx int, id string, amount bigint"
