@@ -41,11 +41,14 @@ class CustomFacts(InvoicePipeline):
         super().__init__(records, payload_schema=invoice_payload_with(rule.path.split("."), rule.value_type), **options)
         self.rule = rule
 
+    def is_wanted(self) -> Column:
+        return self.rule.condition(F.col(f"{PAYLOAD}.{self.rule.path}"))
+
     @property
     def accepted(self) -> DataFrame:
         value = F.col(f"{PAYLOAD}.{self.rule.path}")
         own = F.struct(*[make(value).alias(name) for name, make in self.rule.columns.items()])
-        return self.changes.where(self.rule.condition(value)).withColumns({"kind": F.lit(PAYMENT), "own": own})
+        return self.wanted.where(self.is_wanted()).drop("record_reason").withColumns({"kind": F.lit(PAYMENT), "own": own})
 
     def _reason(self) -> Column:
         reason = F.col("reject_reason")
